@@ -22,36 +22,55 @@ def amount_text(c: Column) -> Column:
     return F.translate(F.upper(c), "SOI,", "501")
 
 
-def amount_parts(c: Column) -> tuple[Column, Column]:
-    """Convert an amount text to (value, ok).
-
-    The cleaned text must be an optional minus, digits, and optionally a point
-    and digits; it is rounded to a whole number, halves away from zero, and
-    must stay below 10^10 in absolute value. NULL or text that is empty after
-    cleaning gives (NULL, true); anything else that fails gives (NULL, false).
-    Rounding looks only at the first decimal, so no digit is ever lost to a
-    binary float or a narrower decimal.
+def amount_from_text(t: Column) -> tuple[Column, Column]:
+    """Convert already-cleaned amount text (see ``amount_text``) to (value, ok).
+
+    The text must be an optional minus, digits, and optionally a point and
+    digits; it is rounded to a whole number, halves away from zero, and must
+    stay below 10^10 in absolute value. NULL or empty text gives (NULL, true);
+    anything else that fails gives (NULL, false). Rounding looks only at the
+    first decimal, so no digit is lost to a binary float, and the integer
+    part is checked by length before it is cast, so nothing overflows.
     """
-    t = amount_text(c)
     well_formed = t.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-    int_digits = F.regexp_replace(F.regexp_extract(t, r"^-?([0-9]+)", 1), r"^0+", "")
+    int_digits = F.regexp_extract(t, r"^-?0*([0-9]+)", 1)
     round_up = F.regexp_extract(t, r"\.([0-9])", 1) >= F.lit("5")
-    magnitude = F.when(int_digits == "", F.lit(0).cast("decimal(38,0)")).otherwise(
-        F.when(F.length(int_digits) <= 20, int_digits.try_cast("decimal(38,0)"))
-    ) + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
-    fits = magnitude < F.lit(10**MONEY_DIGITS)
-    valid = well_formed & fits
+    magnitude = F.when(
+        F.length(int_digits) <= MONEY_DIGITS,
+        int_digits.try_cast("bigint") + F.when(round_up, F.lit(1)).otherwise(F.lit(0)),
+    )
+    valid = well_formed & (magnitude < F.lit(10**MONEY_DIGITS))
     signed = F.when(t.startswith("-"), -magnitude).otherwise(magnitude)
     value = F.when(valid, signed.cast(MONEY))
     ok = t.isNull() | (t == "") | F.coalesce(valid, F.lit(False))
     return value, ok
 
 
+def amount_parts(c: Column) -> tuple[Column, Column]:
+    """Clean and convert an amount text to (value, ok); see ``amount_from_text``."""
+    return amount_from_text(amount_text(c))
+
+
 def clean_amount(c: Column) -> Column:
     """The whole-number value of an amount text; NULL when it cannot be converted."""
     return amount_parts(c)[0]
 
 
+DATE_PATTERN = r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-[0-9]{4}$"
+
+
+def date_from_trimmed(t: Column) -> tuple[Column, Column]:
+    """Parse trimmed date text to (date, ok); see ``date_parts``."""
+    pieces = F.split(t, "-")
+    day, mon, year = F.get(pieces, 0), F.get(pieces, 1), F.get(pieces, 2)
+    names = F.create_map(*[x for k, v in MONTH_ABBREVIATIONS.items() for x in (F.lit(k), F.lit(v))])
+    month_no = F.when(F.length(mon) == 3, F.try_element_at(names, F.upper(mon))).otherwise(mon.try_cast("int"))
+    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    parsed = F.when(t.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    ok = t.isNull() | (t == "") | parsed.isNotNull()
+    return parsed, ok
+
+
 def date_parts(c: Column) -> tuple[Column, Column]:
     """Parse a ``DD-MON-YYYY`` or ``DD-MM-YYYY`` text to (date, ok).
 
@@ -60,19 +79,7 @@ def date_parts(c: Column) -> tuple[Column, Column]:
     one or two digits. The date must exist. NULL or empty gives (NULL, true);
     any other text that fails gives (NULL, false). Never raises.
     """
-    t = F.trim(c)
-    m = F.regexp_extract(t, r"^([0-9]{1,2})-([A-Za-z]{3}|[0-9]{1,2})-([0-9]{4})$", 0)
-    day = F.regexp_extract(t, r"^([0-9]{1,2})-", 1)
-    mon = F.regexp_extract(t, r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-", 1)
-    year = F.regexp_extract(t, r"-([0-9]{4})$", 1)
-    names = F.create_map(*[x for k, v in MONTH_ABBREVIATIONS.items() for x in (F.lit(k), F.lit(v))])
-    month_no = F.when(mon.rlike("^[0-9]+$"), mon.try_cast("int")).otherwise(
-        F.try_element_at(names, F.upper(mon))
-    )
-    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(m != "", F.try_to_date(iso, "yyyy-MM-dd"))
-    ok = t.isNull() | (t == "") | parsed.isNotNull()
-    return parsed, ok
+    return date_from_trimmed(F.trim(c))
 
 
 def clean_date(c: Column) -> Column:

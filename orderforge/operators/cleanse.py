@@ -41,11 +41,17 @@ def classify_records(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) ->
 
 
 def with_amounts(df: DataFrame, columns: list[str] = AMOUNT_COLUMNS) -> DataFrame:
-    """Add ``<col>_num`` and ``<col>_ok`` for each amount column."""
+    """Add ``<col>_num`` and ``<col>_ok`` for each amount column.
+
+    The cleaned text is projected first, so the conversion reads it once
+    instead of repeating the repairs inside every branch.
+    """
     for c in columns:
-        value, ok = C.amount_parts(F.col(c))
+        df = df.withColumn(f"__{c}_text", C.amount_text(F.col(c)))
+    for c in columns:
+        value, ok = C.amount_from_text(F.col(f"__{c}_text"))
         df = df.withColumn(f"{c}_num", value).withColumn(f"{c}_ok", ok)
-    return df
+    return df.drop(*[f"__{c}_text" for c in columns])
 
 
 def clean_amounts(staging: DataFrame, columns: list[str] = AMOUNT_COLUMNS) -> DataFrame:
@@ -59,9 +65,11 @@ def clean_amounts(staging: DataFrame, columns: list[str] = AMOUNT_COLUMNS) -> Da
 def with_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
     """Add ``<col>_parsed`` and ``<col>_ok`` for each date column."""
     for c in columns:
-        parsed, ok = C.date_parts(F.col(c))
+        df = df.withColumn(f"__{c}_trim", F.trim(F.col(c)))
+    for c in columns:
+        parsed, ok = C.date_from_trimmed(F.col(f"__{c}_trim"))
         df = df.withColumn(f"{c}_parsed", parsed).withColumn(f"{c}_ok", ok)
-    return df
+    return df.drop(*[f"__{c}_trim" for c in columns])
 
 
 def clean_dates(staging: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:

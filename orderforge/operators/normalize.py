@@ -82,6 +82,11 @@ def build_suppliers(
     )
 
 
+def _typed(df: DataFrame, typed_col: str, raw: Column) -> Column:
+    """Use a column already converted by ``typed_staging`` when the frame has it."""
+    return F.col(typed_col) if typed_col in df.columns else raw
+
+
 def header_rows(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("order_line_amount").isNull())
 
@@ -97,15 +102,20 @@ def build_orders(staging: DataFrame, suppliers: DataFrame, load_ts=None, load_us
     orders, which the primary-key check then reports.
     """
     headers = header_rows(staging).select(
-        "order_ref", "supplier_name", "order_date", "order_total_amount", "order_description", "order_status"
+        "order_ref",
+        "supplier_name",
+        _typed(staging, "order_date_parsed", C.clean_date(F.col("order_date"))).alias("order_date"),
+        _typed(staging, "order_total_amount_num", C.clean_amount(F.col("order_total_amount"))).alias("total_amount"),
+        "order_description",
+        "order_status",
     )
     sup = suppliers.select("supplier_name", "supplier_id")
     joined = headers.join(sup, "supplier_name")
     return joined.select(
         "order_ref",
         "supplier_id",
-        C.clean_date(F.col("order_date")).alias("order_date"),
-        C.clean_amount(F.col("order_total_amount")).alias("total_amount"),
+        "order_date",
+        "total_amount",
         F.col("order_description").alias("ord_description"),
         F.col("order_status").alias("ord_status"),
         _stamp(load_ts).alias("created_date"),
@@ -114,14 +124,23 @@ def build_orders(staging: DataFrame, suppliers: DataFrame, load_ts=None, load_us
 
 
 def kept_lines(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
-    """Line rows whose first ``ref_width`` characters equal the order_ref of a built order."""
+    """Line rows whose first ``ref_width`` characters equal the order_ref of a built order.
+
+    A frame annotated with ``kept_line`` (see ``validate.annotate``) is simply filtered.
+    """
+    if "kept_line" in staging.columns:
+        return staging.where(F.col("kept_line"))
     refs = orders.select(F.col("order_ref").alias("order_key")).where(F.col("order_key").isNotNull())
-    lines = with_record_type(line_rows(staging), ref_width)
+    lines = line_rows(staging)
+    if "order_key" not in lines.columns:
+        lines = with_record_type(lines, ref_width)
     return lines.join(refs, "order_key", "left_semi")
 
 
 def orphan_line_rows(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
     """Line rows no built order carries; a NULL reference is always an orphan."""
+    if "kept_line" in staging.columns:
+        return staging.where(F.col("order_line_amount").isNotNull() & ~F.col("kept_line"))
     refs = orders.select(F.col("order_ref").alias("order_key")).where(F.col("order_key").isNotNull())
     lines = with_record_type(line_rows(staging), ref_width)
     return lines.join(refs, "order_key", "left_anti")
@@ -169,7 +188,7 @@ def order_lines_from(numbered: DataFrame, load_ts=None, load_user=None) -> DataF
         F.col("line_id").alias("order_ref_line_id"),
         F.col("order_description").alias("line_description"),
         F.col("order_status").alias("line_status"),
-        C.clean_amount(F.col("order_line_amount")).alias("line_amount"),
+        _typed(numbered, "order_line_amount_num", C.clean_amount(F.col("order_line_amount"))).alias("line_amount"),
         "inv_seq",
         F.col("inv_base").alias("inv_reference"),
         _stamp(load_ts).alias("created_date"),
@@ -183,11 +202,11 @@ def invoices_from(numbered: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, load_
     return numbered.where(F.col("inv_base").isNotNull()).select(
         "inv_seq",
         F.col("inv_base").alias("inv_reference"),
-        pay.alias("inv_ref_pay"),
-        C.clean_date(F.col("invoice_date")).alias("inv_date"),
+        _typed(numbered, "inv_ref_pay", pay).alias("inv_ref_pay"),
+        _typed(numbered, "invoice_date_parsed", C.clean_date(F.col("invoice_date"))).alias("inv_date"),
         F.col("invoice_status").alias("inv_status"),
         F.col("invoice_hold_reason").alias("inv_hold_reason"),
-        C.clean_amount(F.col("invoice_amount")).alias("inv_amount"),
+        _typed(numbered, "invoice_amount_num", C.clean_amount(F.col("invoice_amount"))).alias("inv_amount"),
         F.col("invoice_description").alias("inv_description"),
         _stamp(load_ts).alias("inv_created_date"),
         _user(load_user).alias("inv_created_by"),

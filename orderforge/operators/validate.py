@@ -127,8 +127,11 @@ def write_quarantine_folder(staging: DataFrame, path: str, ref_width: int = DEFA
 
 
 def reject_entries(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
-    """One row per rejected value: order_ref, batch_id, extract column name and raw text."""
-    rows = annotate(staging, ref_width)
+    """One row per rejected value: order_ref, batch_id, extract column name and raw text.
+
+    Accepts the raw extract or one already annotated by ``annotate``.
+    """
+    rows = staging if "rej_line_id" in staging.columns else annotate(staging, ref_width)
     entries = F.array(
         *[
             F.when(

@@ -18,7 +18,7 @@ from orderforge.plans.migrate import current_load, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
 from orderforge.sources.published import read_published
-from orderforge.sources.staging import read_staging, read_staging_raw
+from orderforge.sources.staging import read_staging, read_staging_raw, spread
 
 W = DEFAULT_REF_WIDTH
 LOAD_USER = "migration"
@@ -40,14 +40,14 @@ def load_stamp(staging: DataFrame) -> _dt.datetime:
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_staging(spark, staging_path(data_dir))
+    return spread(read_staging(spark, staging_path(data_dir)))
 
 
 # Extract readers and cleansing -------------------------------------------------
 
 
 def read_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staging(spark, data_dir)
+    return read_staging(spark, staging_path(data_dir))
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate.staging_duplicate_rows(read_staging_raw(spark, staging_path(data_dir)))
+    return validate.staging_duplicate_rows(spread(read_staging_raw(spark, staging_path(data_dir))))
 
 
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,32 +42,47 @@ def load_id_for(load_ts: _dt.datetime) -> str:
     return "load_" + load_ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def fatal_reject_counts(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> dict[str, int]:
-    """Count fatal rejects per converted column in one aggregation."""
-    rows = annotate(staging, ref_width)
-    cols = ["order_total_amount", "order_line_amount", "line_id", "invoice_amount", "invoice_payment"]
-    row = rows.agg(*[F.count_if(F.coalesce(F.col(f"rej_{c}"), F.lit(False))).alias(c) for c in cols]).first()
-    return {c: int(row[c]) for c in cols}
+FATAL = ["order_total_amount", "order_line_amount", "line_id", "invoice_amount", "invoice_payment"]
+
+
+def fatal_reject_counts(annotated: DataFrame) -> dict[str, int]:
+    """Count fatal rejects per converted column of an annotated extract, in one aggregation."""
+    row = annotated.agg(
+        *[F.count_if(F.coalesce(F.col(f"rej_{c}"), F.lit(False))).alias(c) for c in FATAL]
+    ).first()
+    return {c: int(row[c]) for c in FATAL}
+
+
+def annotate_once(staging: DataFrame, work_dir: str, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+    """Parse and classify the extract once and keep the result as a work table.
+
+    Every later step (reject scan, suppliers, orders, lines, invoices,
+    quarantine, orphans) reads this typed table, so the text conversions run
+    once per extract row and the lineage back to the raw scan is cut.
+    """
+    path = f"{work_dir}/typed_extract"
+    annotate(staging, ref_width).write.mode("overwrite").parquet(path)
+    return staging.sparkSession.read.parquet(path)
 
 
 def build_tables(
-    staging: DataFrame,
+    annotated: DataFrame,
     work_dir: str,
     load_ts: _dt.datetime,
     load_user: str,
     ref_width: int = DEFAULT_REF_WIDTH,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four tables as frames, plus the orphan line rows.
+    """The four tables as frames, plus the orphan line rows, from the annotated extract.
 
     The numbered line frame feeds both lines and invoices; it is written once
-    to ``work_dir`` so neither table recomputes the join and both windows.
+    to ``work_dir`` so neither table recomputes both windows.
     """
-    spark = staging.sparkSession
-    suppliers = N.build_suppliers(staging, load_ts, load_user, hot_rows=hot_rows)
+    spark = annotated.sparkSession
+    suppliers = N.build_suppliers(annotated, load_ts, load_user, hot_rows=hot_rows)
     supplier_names = suppliers.select("supplier_name", "supplier_id")
-    orders = N.build_orders(staging, supplier_names, load_ts, load_user)
-    numbered = N.numbered_lines(staging, orders, ref_width, hot_rows)
+    orders = N.build_orders(annotated, supplier_names, load_ts, load_user)
+    numbered = N.numbered_lines(annotated, orders, ref_width, hot_rows)
     numbered_path = f"{work_dir}/numbered_lines"
     numbered.write.mode("overwrite").parquet(numbered_path)
     numbered = spark.read.parquet(numbered_path)
@@ -78,7 +93,7 @@ def build_tables(
         "invoices": N.invoices_from(numbered, ref_width, load_ts, load_user),
     }
     tables = {k: N.conform(v, TABLE_SCHEMAS[k]) for k, v in tables.items()}
-    orphans = N.orphan_line_rows(staging, orders, ref_width)
+    orphans = N.orphan_line_rows(annotated, orders, ref_width)
     return tables, orphans
 
 
@@ -100,18 +115,20 @@ def migrate(
         raise ValueError(f"unknown policy {policy!r}")
     spark = staging.sparkSession
     load_ts = load_ts or _dt.datetime.now().replace(microsecond=0)
+    load_dir = f"{out_dir}/loads/{load_id_for(load_ts)}"
+    work_dir = f"{out_dir}/_work/{load_id_for(load_ts)}"
+    annotated = annotate_once(staging, work_dir, ref_width)
     if policy == "strict":
-        counts = fatal_reject_counts(staging, ref_width)
+        counts = fatal_reject_counts(annotated)
         if any(counts.values()):
+            storage.remove_own(spark, work_dir)
             raise RejectedValues(counts)
-    load_dir = f"{out_dir}/loads/{load_id_for(load_ts)}"
-    work_dir = f"{load_dir}/_work"
-    tables, orphans = build_tables(staging, work_dir, load_ts, load_user, ref_width, hot_rows)
+    tables, orphans = build_tables(annotated, work_dir, load_ts, load_user, ref_width, hot_rows)
     for name in TABLE_ORDER:
         tables[name].write.mode("overwrite").parquet(f"{load_dir}/{name}")
     extra: list[tuple[str, int]] = [("orphan_lines", orphans.count())]
     if policy == "quarantine":
-        q = reject_entries(staging, ref_width)
+        q = reject_entries(annotated, ref_width)
         q.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields]).write.mode(
             "overwrite"
         ).parquet(f"{load_dir}/quarantine")

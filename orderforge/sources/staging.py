@@ -41,3 +41,16 @@ def staging_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
         .parquet(landing_dir)
     )
     return blank_to_null(raw)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over all task slots when its scan yields fewer splits.
+
+    Parsing the extract is CPU-bound per row. A large extract already scans as
+    many splits, so this is a no-op at scale; a small file written as one row
+    group would otherwise be parsed by one or two tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
