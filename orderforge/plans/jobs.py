@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderforge.operators import approx, checks, cleanse, normalize, reports, validate
+from orderforge.operators import approx, checks, cleanse, entities, load_diff, normalize, reports, validate
 from orderforge.plans.migrate import current_load, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
@@ -289,3 +289,18 @@ def cross_order_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.late_lines(_staging(spark, data_dir), W)
+
+
+def supplier_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = _staging(spark, data_dir)
+    suppliers = normalize.build_suppliers(staging, load_stamp(staging), LOAD_USER)
+    return entities.supplier_entity_clusters(suppliers.checkpoint())
+
+
+def load_diff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = _staging(spark, data_dir)
+    ts = load_stamp(staging)
+    suppliers = normalize.build_suppliers(staging, ts, LOAD_USER).select("supplier_name", "supplier_id")
+    new_orders = normalize.build_orders(staging, suppliers, ts, LOAD_USER).join(suppliers, "supplier_id")
+    published = read_published(spark, data_dir)
+    return load_diff.load_diff_orders(new_orders, published.orders, published.suppliers)
