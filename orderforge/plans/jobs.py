@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderforge.operators import approx, checks, cleanse, entities, load_diff, normalize, reports, validate
+from orderforge.operators import approx, checks, cleanse, entities, load_diff, normalize, reports, risk, validate
 from orderforge.plans.migrate import current_load, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
@@ -304,3 +304,7 @@ def load_diff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     new_orders = normalize.build_orders(staging, suppliers, ts, LOAD_USER).join(suppliers, "supplier_id")
     published = read_published(spark, data_dir)
     return load_diff.load_diff_orders(new_orders, published.orders, published.suppliers)
+
+
+def follow_up_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.follow_up_risk_model(read_published(spark, data_dir), W)
