@@ -17,7 +17,7 @@ split by size:
 
 Groups beyond ``max_hot`` that are still large take the ordinary path, which is
 exact, only slower. A global numbering (no group columns) always takes the
-range path. Rows tied on every ordering column get consecutive numbers in an
+range path, which needs a checkpoint folder on the session. Rows tied on every ordering column get consecutive numbers in an
 unspecified order, so callers order on enough columns to make such rows
 interchangeable.
 """
@@ -39,7 +39,14 @@ DEFAULT_MAX_HOT = 10_000
 def _range_numbered(df: DataFrame, order_cols: list[Column], out_col: str, num_partitions: int) -> DataFrame:
     """Number rows within ``_GROUP`` via range partitioning plus boundary offsets."""
     sort_keys = [F.col(_GROUP).asc_nulls_first()] + order_cols
-    ranged = df.repartitionByRange(num_partitions, *sort_keys).withColumn(_PID, F.spark_partition_id())
+    # Range bounds are sampled each time the exchange runs, so the partition
+    # each row lands in is fixed once by a reliable checkpoint; the numbering
+    # and the boundary summary below then agree, also after a lost executor.
+    ranged = (
+        df.repartitionByRange(num_partitions, *sort_keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local_window = Window.partitionBy(_PID, _GROUP).orderBy(*order_cols)
     numbered = ranged.withColumn(_LOCAL, F.row_number().over(local_window))
 
