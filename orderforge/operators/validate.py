@@ -44,8 +44,12 @@ def built_order_refs(staging: DataFrame) -> DataFrame:
 
 def annotate(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
     """Every extract row, typed, with flags for what the migration keeps and rejects."""
-    typed = typed_staging(staging, ref_width)
-    refs = built_order_refs(staging).withColumn("has_order", F.lit(True))
+    return annotate_typed(typed_staging(staging, ref_width))
+
+
+def annotate_typed(typed: DataFrame) -> DataFrame:
+    """Add keep and reject flags to extract rows already typed by ``typed_staging``."""
+    refs = built_order_refs(typed).withColumn("has_order", F.lit(True))
     joined = typed.join(refs, "order_key", "left")
     is_header = F.col("order_line_amount").isNull()
     kept_header = is_header & F.col("supplier_name").isNotNull()

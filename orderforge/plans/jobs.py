@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderforge.operators import approx, checks, cleanse, entities, load_diff, normalize, reports, risk, validate
+from orderforge.plans.incremental import incremental_migrate_by_batch as _incremental
 from orderforge.plans.migrate import current_load, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
@@ -308,3 +309,11 @@ def load_diff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.follow_up_risk_model(read_published(spark, data_dir), W)
+
+
+def incremental_migrate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the extract batch by batch into a fresh folder; final row counts."""
+    import uuid
+
+    out = f"{work_dir(spark)}/incremental/{uuid.uuid4().hex}"
+    return _incremental(_staging(spark, data_dir), out, ref_width=W)
