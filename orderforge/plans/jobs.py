@@ -317,3 +317,12 @@ def incremental_migrate_by_batch(spark: SparkSession, data_dir: str) -> DataFram
 
     out = f"{work_dir(spark)}/incremental/{uuid.uuid4().hex}"
     return _incremental(_staging(spark, data_dir), out, ref_width=W)
+
+
+def upsert_orders_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract into the published load; counts of the merged tables and order changes."""
+    from orderforge.plans.upsert import upsert_orders_from_extract as _upsert
+
+    staging = _staging(spark, data_dir)
+    out = f"{work_dir(spark)}/upsert"
+    return _upsert(staging, read_published(spark, data_dir), out, load_stamp(staging), LOAD_USER, W)
