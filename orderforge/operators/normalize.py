@@ -161,7 +161,10 @@ def numbered_lines(
     """
     lines = kept_lines(staging, orders, ref_width)
     line_order = [F.col(c).asc_nulls_first() for c in STAGING_TEXT_COLUMNS]
-    lines = dense_sequence(lines, ["order_key"], line_order, "ord_line_seq", hot_rows=hot_rows)
+    # The invoice numbering reads the numbered lines several times (hot-group
+    # detection, ordinary and hot branches, uninvoiced rows); a reliable
+    # checkpoint keeps the line numbering from being recomputed for each.
+    lines = dense_sequence(lines, ["order_key"], line_order, "ord_line_seq", hot_rows=hot_rows).checkpoint()
     invoiced = lines.where(F.col("invoice_reference").isNotNull()).withColumn(
         "inv_base", C.invoice_base(F.col("invoice_reference"), ref_width)
     )
