@@ -94,11 +94,13 @@ def cleansed_rows(batch: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataF
     )
 
 
-TYPED_OUTPUT = [
-    F.col("order_ref"), F.col("batch_id"), F.col("record_type"), F.col("order_key"), F.col("line_id"),
-    F.col("order_date_typed").alias("order_date"), F.col("total_amount"), F.col("line_amount"),
-    F.col("invoice_amount_typed").alias("invoice_amount"), F.col("inv_base"), F.col("inv_ref_pay"),
-]
+def typed_output() -> list:
+    """The columns of a typed extract row, in output order."""
+    return [
+        F.col("order_ref"), F.col("batch_id"), F.col("record_type"), F.col("order_key"), F.col("line_id"),
+        F.col("order_date_typed").alias("order_date"), F.col("total_amount"), F.col("line_amount"),
+        F.col("invoice_amount_typed").alias("invoice_amount"), F.col("inv_base"), F.col("inv_ref_pay"),
+    ]
 
 TYPED_SCHEMA = (
     "order_ref string, batch_id bigint, record_type string, order_key string, line_id int, order_date date, "
@@ -123,7 +125,7 @@ def stream_staging_cleanse(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = cleansed_rows(batch, ref_width).persist()
         try:
-            rows.select(*TYPED_OUTPUT).write.mode("overwrite").parquet(epoch_path(f"{out_dir}/typed", epoch_id))
+            rows.select(*typed_output()).write.mode("overwrite").parquet(epoch_path(f"{out_dir}/typed", epoch_id))
             raw = [F.col(f.name) for f in STAGING_SCHEMA.fields]
             rows.where("has_reject").select(*raw).write.mode("overwrite").parquet(
                 epoch_path(f"{out_dir}/quarantine", epoch_id)
