@@ -1,10 +1,10 @@
 """Reports kept current while extract batches land.
 
-Each epoch first appends its raw rows to ``landed/epoch=<id>`` (overwrite per
-epoch, so a replay after a stop never doubles rows), then rebuilds the report
-from all landed rows with the same code as the batch report and publishes it
-to ``report/epoch=<id>``. Late headers, repeated lines and renumbered
-suppliers are therefore handled exactly as a full migration handles them.
+Each epoch folds its rows into the incremental state of ``streaming.state``
+(new orders, supplier tuples, lines released once their header has landed);
+the report is then computed from that state with the same code as the batch
+report. Late headers, repeated lines and renumbered suppliers are handled
+exactly as a full migration handles them.
 """
 
 from __future__ import annotations
@@ -14,25 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderforge.operators import normalize, reports
-from orderforge.operators.validate import built_order_refs
-from orderforge.schemas import DEFAULT_REF_WIDTH, STAGING_SCHEMA
+from orderforge.operators import reports
+from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.sources.published import Tables
-from orderforge.streaming.staging_stream import epoch_path, run_stream
-
-LOAD_USER = "migration"
-
-
-def _tables_from(landed: DataFrame, ref_width: int, load_ts: _dt.datetime) -> Tables:
-    suppliers = normalize.build_suppliers(landed, load_ts, LOAD_USER)
-    orders = normalize.build_orders(landed, suppliers.select("supplier_name", "supplier_id"), load_ts, LOAD_USER)
-    numbered = normalize.numbered_lines(landed, built_order_refs(landed).withColumnRenamed("order_key", "order_ref"), ref_width)
-    return Tables(
-        suppliers=suppliers,
-        orders=orders,
-        order_lines=normalize.order_lines_from(numbered, load_ts, LOAD_USER),
-        invoices=normalize.invoices_from(numbered, ref_width, load_ts, LOAD_USER),
-    )
+from orderforge.streaming.staging_stream import run_stream
+from orderforge.streaming.state import apply_epoch, state_tables
 
 
 def keep_report_current(
@@ -42,23 +28,15 @@ def keep_report_current(
     report: Callable[[Tables], DataFrame],
     ref_width: int = DEFAULT_REF_WIDTH,
     files_per_trigger: int = 1,
-    load_ts: _dt.datetime = _dt.datetime(1970, 1, 1),
 ) -> DataFrame:
-    """Run ``report`` over the tables built from everything landed, after every epoch."""
-    latest: dict[str, int] = {}
+    """Fold every landed file into the state under ``out_dir``; return the report over it."""
+    state_dir = f"{out_dir}/state"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(f"{out_dir}/landed", epoch_id))
-        landed = spark.read.schema(STAGING_SCHEMA).parquet(f"{out_dir}/landed").drop("epoch")
-        result = report(_tables_from(landed, ref_width, load_ts))
-        result.write.mode("overwrite").parquet(epoch_path(f"{out_dir}/report", epoch_id))
-        latest["epoch"] = epoch_id
+        apply_epoch(batch, epoch_id, state_dir, ref_width)
 
     run_stream(spark, landing_dir, f"{out_dir}/_checkpoint", handle, files_per_trigger)
-    if "epoch" in latest:
-        return spark.read.parquet(epoch_path(f"{out_dir}/report", latest["epoch"]))
-    landed = spark.read.schema(STAGING_SCHEMA).parquet(f"{out_dir}/landed").drop("epoch")
-    return report(_tables_from(landed, ref_width, load_ts))
+    return report(state_tables(spark, state_dir, ref_width))
 
 
 def stream_invoice_totals(spark, landing_dir, out_dir, ref_width=DEFAULT_REF_WIDTH, files_per_trigger=1):
