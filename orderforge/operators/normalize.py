@@ -19,11 +19,7 @@ from orderforge.operators.cleanse import with_record_type
 from orderforge.operators.sequence import DEFAULT_HOT_ROWS, dense_sequence
 from orderforge.schemas import (
     DEFAULT_REF_WIDTH,
-    INVOICES_SCHEMA,
-    ORDER_LINES_SCHEMA,
-    ORDERS_SCHEMA,
     STAGING_TEXT_COLUMNS,
-    SUPPLIERS_SCHEMA,
 )
 
 SUPPLIER_TUPLE = ["supplier_name", "supp_contact_name", "supp_address", "contact_number", "supp_email"]
@@ -236,10 +232,3 @@ def conform(df: DataFrame, schema) -> DataFrame:
     """Cast and order columns to a table schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-
-TABLE_BUILDERS_SCHEMAS = {
-    "suppliers": SUPPLIERS_SCHEMA,
-    "orders": ORDERS_SCHEMA,
-    "order_lines": ORDER_LINES_SCHEMA,
-    "invoices": INVOICES_SCHEMA,
-}

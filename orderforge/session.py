@@ -25,18 +25,17 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session was started with, if any."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return conf
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
     current = checkpoint_dir(spark)
     if current:
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
     spark.sparkContext.setCheckpointDir(fallback)

@@ -33,16 +33,6 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return blank_to_null(read_staging_raw(spark, path))
 
 
-def staging_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read landed extract files as a stream, with the same fixed schema and blanking."""
-    raw = (
-        spark.readStream.schema(STAGING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
-    return blank_to_null(raw)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a frame over all task slots when its scan yields fewer splits.
 
