@@ -43,13 +43,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges [start, start + length), one range after the other."""
-    total = int(lengths.sum())
-    before = np.cumsum(lengths) - lengths
-    return np.arange(total, dtype=np.int64) + np.repeat(starts - before, lengths)
-
-
 def window_hashes(values: np.ndarray, width: int, base: int = WORD_BASE) -> np.ndarray:
     """Hash of each run of `width` neighbouring values; there are len(values) - width + 1."""
     n = len(values)
@@ -60,6 +53,14 @@ def window_hashes(values: np.ndarray, width: int, base: int = WORD_BASE) -> np.n
     return mix((sums[width:] - sums[: n - width + 1]) * down[: n - width + 1])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    up, down = _power_tables(BYTE_BASE, len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 class TextChunk:
     """Neighbouring rows of a batch with the words of their texts.
 
@@ -71,7 +72,7 @@ class TextChunk:
         self.batch = batch
         if lower:
             data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-        self.data = data
+        self.data, self.offsets = data, offsets
         inside = (data != 32) & ((data < 9) | (data > 13))
         start = inside.copy()
         start[1:] &= ~inside[:-1]
@@ -83,15 +84,22 @@ class TextChunk:
         self.ends = np.flatnonzero(end) + 1
         self.first = np.searchsorted(self.starts, offsets)
 
+    @property
+    def rows(self) -> np.ndarray:
+        """The row of each word."""
+        return np.repeat(np.arange(len(self.batch)), self.n_words)
+
+    def per_row(self, marks: np.ndarray) -> np.ndarray:
+        """Sum per row of a number for each byte."""
+        sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
+        return np.diff(sums[self.offsets])
+
     @property
     def n_words(self) -> np.ndarray:
         return np.diff(self.first)
 
     def word_hashes(self) -> np.ndarray:
-        up, down = _power_tables(BYTE_BASE, len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64, out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return span_hashes(self.data, self.starts, self.ends)
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", lower: bool = False) -> Iterator[TextChunk]:
