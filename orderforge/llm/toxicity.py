@@ -25,7 +25,7 @@ from orderforge.llm.textblocks import TextChunk, mix, packed, span_hashes, text_
 
 #: Insults that count from the start, also where labels are few.
 INSULTS = """idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting
-dumb imbecile bastard asshole bitch retard arschloch dummkopf abschaum connard salaud imbécile
+clown dumb imbecile bastard asshole bitch retard arschloch dummkopf abschaum connard salaud imbécile
 débile gilipollas estúpido idiota cabrón""".split()
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted vosotros".split()
 #: Digits and signs that stand for letters.
