@@ -39,10 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     rows.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    selves = links.where(a == b).select(a.alias("id"), a.alias("component"))
-    edges = (
-        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct().checkpoint()
-    )
+    ends = links.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near"))
+    links = ends.distinct().checkpoint()
+    selves = links.where("node = near").select(F.col("node").alias("id"), F.col("near").alias("component"))
+    edges = links.where("node != near")
     while not _settled(edges):
         both = edges.union(edges.select("near", "node"))
         large = _to_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
