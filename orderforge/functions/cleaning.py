@@ -32,7 +32,7 @@ def amount_from_text(t: Column) -> tuple[Column, Column]:
     first decimal, so no digit is lost to a binary float, and the integer
     part is checked by length before it is cast, so nothing overflows.
     """
-    well_formed = t.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    well_formed = t.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
     int_digits = F.regexp_extract(t, r"^-?0*([0-9]+)", 1)
     round_up = F.regexp_extract(t, r"\.([0-9])", 1) >= F.lit("5")
     magnitude = F.when(
@@ -56,7 +56,7 @@ def clean_amount(c: Column) -> Column:
     return amount_parts(c)[0]
 
 
-DATE_PATTERN = r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-[0-9]{4}\z"
 
 
 def date_from_trimmed(t: Column) -> tuple[Column, Column]:
@@ -100,7 +100,7 @@ def line_remainder(ref: Column, key: Column) -> Column:
 def line_id(ref: Column, key: Column) -> Column:
     """The numeric line id after ``key-``: an int for one to nine digits, else NULL."""
     rest = line_remainder(ref, key)
-    return F.when(rest.rlike("^[0-9]{1,9}$"), rest.try_cast("int"))
+    return F.when(rest.rlike(r"^[0-9]{1,9}\z"), rest.try_cast("int"))
 
 
 def invoice_base(ref: Column, ref_width: int) -> Column:
@@ -118,7 +118,7 @@ def payment_parts(ref: Column, ref_width: int) -> tuple[Column, Column]:
     base = invoice_base(ref, ref_width)
     rest = F.replace(ref, F.concat(base, F.lit(".")), F.lit(""))
     longer = F.length(ref) > ref_width + 4
-    digits = rest.rlike("^[0-9]{1,3}$")
+    digits = rest.rlike(r"^[0-9]{1,3}\z")
     pay = F.when(longer & digits, rest.try_cast("int"))
     ok = ref.isNull() | ~longer | (rest == "") | digits
     return pay, ok

@@ -2,12 +2,8 @@
 
 Two tuples are linked when they share a normalised name, a normalised e-mail
 or a phone number; clusters are the connected components of those links.
-The graph is bipartite (tuple — key), and components are found by min-label
-propagation: each key takes the smallest label of its tuples, each tuple the
-smallest label of its keys, until nothing changes. Every round is two grouped
-minimums, combined map-side, so a key shared by very many tuples never
-gathers them in one task, and no pairs of tuples are ever materialised.
-Each round's labels are checkpointed to cut the lineage.
+Each tuple is linked to the smallest one that has the same key, never to all of them,
+so a key shared by very many tuples makes no pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderforge.operators.components import connected_components
+
 # Phone pieces shorter than this are too short to identify a supplier.
 MIN_PHONE_LENGTH = 7
 
@@ -32,32 +30,17 @@ def supplier_keys(suppliers: DataFrame, min_phone_length: int = MIN_PHONE_LENGTH
     return by_name.unionByName(by_email).unionByName(by_phone).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node (``supplier_id``) with the smallest id in its component.
-
-    ``links`` holds (supplier_id, key). Requires a checkpoint folder on the
-    session. Raises if the labels have not settled after ``max_rounds``.
-    """
-    links = links.checkpoint()
-    labels = nodes.select("supplier_id", F.col("supplier_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "supplier_id").groupBy("key").agg(F.min("label").alias("k_label"))
-        via_keys = links.join(key_label, "key").groupBy("supplier_id").agg(F.min("k_label").alias("k_label"))
-        updated = (
-            labels.join(via_keys, "supplier_id", "left")
-            .select("supplier_id", F.least("label", F.coalesce("k_label", "label")).alias("new_label"), "label")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") < F.col("label")).count()
-        labels = updated.select("supplier_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def supplier_entity_clusters(suppliers: DataFrame, min_phone_length: int = MIN_PHONE_LENGTH) -> DataFrame:
     """Per supplier tuple: the cluster it belongs to (smallest member id) and the cluster size."""
-    labels = connected_components(suppliers.select("supplier_id"), supplier_keys(suppliers, min_phone_length))
+    keys = supplier_keys(suppliers, min_phone_length)
+    links = keys.join(keys.groupBy("key").agg(F.min("supplier_id").alias("first_id")), "key").select("supplier_id", "first_id")
+    found = connected_components(links).withColumnsRenamed({"id": "supplier_id", "component": "found"})
+    labels = (
+        suppliers.select("supplier_id")
+        .distinct()
+        .join(found, "supplier_id", "left")
+        .select("supplier_id", F.coalesce("found", "supplier_id").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "supplier_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint").alias("cluster_size")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
 from orderforge.operators.cleanse import with_record_type
-from orderforge.operators.sequence import DEFAULT_HOT_ROWS, dense_sequence
+from orderforge.operators.sequence import dense_sequence
 from orderforge.schemas import (
     DEFAULT_REF_WIDTH,
     STAGING_TEXT_COLUMNS,
@@ -56,7 +56,6 @@ def build_suppliers(
     staging: DataFrame,
     load_ts=None,
     load_user=None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Supplier table: distinct tuples numbered 1..n by name, contact, address, phone, email.
 
@@ -65,7 +64,7 @@ def build_suppliers(
     """
     tuples = supplier_tuples(staging)
     order = [F.col(c).asc_nulls_first() for c in SUPPLIER_TUPLE]
-    numbered = dense_sequence(tuples, [], order, "supplier_id", out_type="bigint", hot_rows=hot_rows)
+    numbered = dense_sequence(tuples, [], order, "supplier_id", out_type="bigint")
     return numbered.select(
         "supplier_id",
         "supplier_name",
@@ -146,7 +145,6 @@ def numbered_lines(
     staging: DataFrame,
     orders: DataFrame,
     ref_width: int = DEFAULT_REF_WIDTH,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Kept lines with ord_line_seq per order and inv_seq per invoice base.
 
@@ -160,7 +158,7 @@ def numbered_lines(
     # The invoice numbering reads the numbered lines several times (hot-group
     # detection, ordinary and hot branches, uninvoiced rows); a reliable
     # checkpoint keeps the line numbering from being recomputed for each.
-    lines = dense_sequence(lines, ["order_key"], line_order, "ord_line_seq", hot_rows=hot_rows).checkpoint()
+    lines = dense_sequence(lines, ["order_key"], line_order, "ord_line_seq").checkpoint()
     invoiced = lines.where(F.col("invoice_reference").isNotNull()).withColumn(
         "inv_base", C.invoice_base(F.col("invoice_reference"), ref_width)
     )
@@ -169,7 +167,6 @@ def numbered_lines(
         ["inv_base"],
         [F.col("order_key").asc_nulls_first(), F.col("ord_line_seq").asc()],
         "inv_seq",
-        hot_rows=hot_rows,
     )
     uninvoiced = (
         lines.where(F.col("invoice_reference").isNull())
@@ -214,18 +211,16 @@ def invoices_from(numbered: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, load_
 
 def build_order_lines(
     staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, load_ts=None, load_user=None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Order-line table of the kept lines, linked to their invoice rows."""
-    return order_lines_from(numbered_lines(staging, orders, ref_width, hot_rows), load_ts, load_user)
+    return order_lines_from(numbered_lines(staging, orders, ref_width), load_ts, load_user)
 
 
 def build_invoices(
     staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, load_ts=None, load_user=None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Invoice table of the invoiced kept lines, sequenced within each base."""
-    return invoices_from(numbered_lines(staging, orders, ref_width, hot_rows), ref_width, load_ts, load_user)
+    return invoices_from(numbered_lines(staging, orders, ref_width), ref_width, load_ts, load_user)
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
 from orderforge.functions import formatting as Fm
-from orderforge.operators.sequence import DEFAULT_HOT_ROWS, dense_sequence
+from orderforge.operators.sequence import dense_sequence
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.sources.published import Tables
 
@@ -128,7 +128,7 @@ def order_invoice_status_counts(t: Tables, ref_width: int = DEFAULT_REF_WIDTH) -
 
 
 def order_invoice_summary(
-    t: Tables, ref_width: int = DEFAULT_REF_WIDTH, hot_rows: int = DEFAULT_HOT_ROWS
+    t: Tables, ref_width: int = DEFAULT_REF_WIDTH
 ) -> DataFrame:
     """One row per order, supplier row and invoice base naming the order, newest first.
 
@@ -173,7 +173,7 @@ def order_invoice_summary(
         F.col("invoice_total").asc_nulls_first(),
         F.col("action").asc_nulls_first(),
     ]
-    numbered = dense_sequence(rows, [], order, "row_pos", out_type="bigint", hot_rows=hot_rows)
+    numbered = dense_sequence(rows, [], order, "row_pos", out_type="bigint")
     return numbered.select(
         "row_pos", "order_ref", "order_number", "order_period", "supplier_name", "order_total",
         "order_total_text", "ord_status", "inv_reference", "invoice_total", "invoice_total_text", "action",
@@ -189,8 +189,8 @@ def _orders_by_total(t: Tables) -> tuple[DataFrame, list]:
         F.col("total_amount").desc_nulls_first(),
         F.col("order_ref").asc_nulls_first(),
         F.col("supplier_id").asc_nulls_first(),
-        F.col("order_date").asc_nulls_first(),
-        F.col("supplier_name").asc_nulls_first(),
+        Fm.long_date(F.col("order_date")).asc_nulls_first(),
+        F.upper("supplier_name").asc_nulls_first(),
         F.col("ord_status").asc_nulls_first(),
     ]
     return joined, order

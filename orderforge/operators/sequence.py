@@ -1,25 +1,17 @@
 """Dense 1..k numbering within groups that never funnels a hot group through one task.
 
 ``row_number()`` over a window puts each window group in one task, and over an
-unpartitioned window the whole table in one task. One order key, invoice base
-or the whole supplier table may hold a large share of the rows, so groups are
-split by size:
+unpartitioned window the whole table in one task. One order key, invoice base or the
+whole supplier table may hold a large share of the rows, so rows are range-partitioned on
+(group, ordering) instead: a large group is spread over neighbouring Spark partitions
+and each slice is numbered in parallel. Only the first and the last group of a partition can
+continue across its boundary, so a summary of at most two rows per partition gives every
+slice its offset; that summary is broadcast.
 
-* **Ordinary groups** are numbered with ``row_number()`` over a window
-  partitioned by the group: one hash shuffle, many groups per task.
-* **Hot groups** (at least ``hot_rows`` rows; at most ``max_hot`` of them, the
-  largest first) are range-partitioned on (group, ordering), so a hot group is
-  spread over many consecutive Spark partitions and each slice is numbered in
-  parallel. Only the first and the last group of a partition can continue
-  across a partition boundary, so a summary of at most two rows per partition
-  gives every slice its offset; that summary is bounded by twice the partition
-  count and is broadcast.
-
-Groups beyond ``max_hot`` that are still large take the ordinary path, which is
-exact, only slower. A global numbering (no group columns) always takes the
-range path, which needs a checkpoint folder on the session. Rows tied on every ordering column get consecutive numbers in an
-unspecified order, so callers order on enough columns to make such rows
-interchangeable.
+The session needs a checkpoint folder. Rows tied on every ordering column get consecutive numbers
+in an unspecified order, so callers order on enough columns to make such rows interchangeable. The
+number of partitions is ``spark.sql.shuffle.partitions`` unless given; set it so that a partition of
+the input fits in a task's memory.
 """
 
 from __future__ import annotations
@@ -30,10 +22,6 @@ from pyspark.sql import functions as F
 _PID = "__seq_pid"
 _LOCAL = "__seq_local"
 _GROUP = "__seq_group"
-_HOT = "__seq_hot"
-
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT = 10_000
 
 
 def _range_numbered(df: DataFrame, order_cols: list[Column], out_col: str, num_partitions: int) -> DataFrame:
@@ -76,8 +64,6 @@ def dense_sequence(
     order_cols: list[Column],
     out_col: str,
     out_type: str = "int",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot: int = DEFAULT_MAX_HOT,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` numbering rows 1..k within each group in ``order_cols`` order.
@@ -85,28 +71,7 @@ def dense_sequence(
     ``group_cols`` may be empty for one global numbering over the whole frame.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if not group_cols:
-        keyed = df.withColumn(_GROUP, F.lit(0))
-        out = _range_numbered(keyed, order_cols, out_col, n)
-        return out.withColumn(out_col, F.col(out_col).cast(out_type)).drop(_GROUP)
-
-    group_expr = F.col(group_cols[0]) if len(group_cols) == 1 else F.struct(*[F.col(c) for c in group_cols])
-    keyed = df.withColumn(_GROUP, group_expr)
-    hot = (
-        keyed.groupBy(_GROUP)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= hot_rows)
-        .orderBy(F.desc("rows"))
-        .limit(max_hot)
-        .select(F.col(_GROUP).alias("h_group"), F.lit(True).alias(_HOT))
-    )
-    flagged = keyed.join(F.broadcast(hot), F.col(_GROUP).eqNullSafe(F.col("h_group")), "left").drop("h_group")
-    cold = flagged.where(F.col(_HOT).isNull()).drop(_HOT)
-    hot_rows_df = flagged.where(F.col(_HOT)).drop(_HOT)
-
-    cold_numbered = cold.withColumn(
-        out_col, F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order_cols)).cast("bigint")
-    )
-    hot_numbered = _range_numbered(hot_rows_df, order_cols, out_col, n)
-    out = cold_numbered.unionByName(hot_numbered)
+    # A struct is never NULL itself, so groups with NULL keys take part in minimums and maximums.
+    group = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0))
+    out = _range_numbered(df.withColumn(_GROUP, group), order_cols, out_col, n)
     return out.withColumn(out_col, F.col(out_col).cast(out_type)).drop(_GROUP)

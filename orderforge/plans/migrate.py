@@ -9,19 +9,19 @@ Two policies:
 
 Each load goes to ``<out_dir>/loads/<load_id>``; the four tables, then the
 completion marker, then the ``CURRENT`` pointer are written in that order, so
-readers never see a half-written load. ``load_id`` derives from the load time,
-so a rerun with the same stamp rewrites the same folder with the same rows.
+readers never see a half-written load. Every attempt has a ``load_id`` of its own, so a
+rerun that stops halfway leaves the previous load as it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderforge.operators import normalize as N
-from orderforge.operators.sequence import DEFAULT_HOT_ROWS
 from orderforge.operators.validate import annotate, reject_entries
 from orderforge.plans import storage
 from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS
@@ -39,7 +39,8 @@ class RejectedValues(ValueError):
 
 
 def load_id_for(load_ts: _dt.datetime) -> str:
-    return "load_" + load_ts.strftime("%Y%m%dT%H%M%S%f")
+    """A new folder name for each attempt, so a rerun never touches a load that readers use."""
+    return f"load_{load_ts.strftime('%Y%m%dT%H%M%S%f')}_{uuid.uuid4().hex[:12]}"
 
 
 FATAL = ["order_total_amount", "order_line_amount", "line_id", "invoice_amount", "invoice_payment"]
@@ -71,7 +72,6 @@ def build_tables(
     load_ts: _dt.datetime,
     load_user: str,
     ref_width: int = DEFAULT_REF_WIDTH,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The four tables as frames, plus the orphan line rows, from the annotated extract.
 
@@ -79,10 +79,10 @@ def build_tables(
     to ``work_dir`` so neither table recomputes both windows.
     """
     spark = annotated.sparkSession
-    suppliers = N.build_suppliers(annotated, load_ts, load_user, hot_rows=hot_rows)
+    suppliers = N.build_suppliers(annotated, load_ts, load_user)
     supplier_names = suppliers.select("supplier_name", "supplier_id")
     orders = N.build_orders(annotated, supplier_names, load_ts, load_user)
-    numbered = N.numbered_lines(annotated, orders, ref_width, hot_rows)
+    numbered = N.numbered_lines(annotated, orders, ref_width)
     numbered_path = f"{work_dir}/numbered_lines"
     numbered.write.mode("overwrite").parquet(numbered_path)
     numbered = spark.read.parquet(numbered_path)
@@ -104,7 +104,6 @@ def migrate(
     load_user: str = "migration",
     ref_width: int = DEFAULT_REF_WIDTH,
     policy: str = "strict",
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Replace the published load under ``out_dir`` with a migration of ``staging``.
 
@@ -115,15 +114,14 @@ def migrate(
         raise ValueError(f"unknown policy {policy!r}")
     spark = staging.sparkSession
     load_ts = load_ts or _dt.datetime.now().replace(microsecond=0)
-    load_dir = f"{out_dir}/loads/{load_id_for(load_ts)}"
-    work_dir = f"{out_dir}/_work/{load_id_for(load_ts)}"
-    annotated = annotate_once(staging, work_dir, ref_width)
+    load_id = load_id_for(load_ts)
+    load_dir, work_dir = f"{out_dir}/loads/{load_id}", f"{out_dir}/_work/{load_id}"
     if policy == "strict":
-        counts = fatal_reject_counts(annotated)
+        counts = fatal_reject_counts(annotate(staging, ref_width))
         if any(counts.values()):
-            storage.remove_own(spark, work_dir)
             raise RejectedValues(counts)
-    tables, orphans = build_tables(annotated, work_dir, load_ts, load_user, ref_width, hot_rows)
+    annotated = annotate_once(staging, work_dir, ref_width)
+    tables, orphans = build_tables(annotated, work_dir, load_ts, load_user, ref_width)
     for name in TABLE_ORDER:
         tables[name].write.mode("overwrite").parquet(f"{load_dir}/{name}")
     extra: list[tuple[str, int]] = [("orphan_lines", orphans.count())]

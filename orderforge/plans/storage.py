@@ -7,6 +7,8 @@ that carry the marker.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 MARKER = "_LOAD_COMPLETE"
@@ -31,13 +33,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one piece (overwriting it)."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a small text file beside ``path`` and rename it, so readers see the old text or the new one."""
+    jvm = spark.sparkContext._jvm
+    fs, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(draft, _fs(spark, path)[1], overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

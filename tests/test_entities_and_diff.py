@@ -85,3 +85,10 @@ def test_load_diff(spark):
     sup = spark.createDataFrame([(1, "S1"), (2, "S2")], "supplier_id bigint, supplier_name string")
     got = {r.order_ref: r.change for r in load_diff_orders(new, old, sup).collect()}
     assert got == {"A": "same", "B": "changed", "C": "same", "D": "ambiguous", "E": "removed", "F": "ambiguous"}
+
+
+def test_long_chain_is_one_cluster(spark):
+    rows = [(i, f"name {i}", None, None, f"{1_000_000 + i},{1_000_001 + i}", None) for i in range(1, 501)]
+    schema = "supplier_id long, supplier_name string, contact_name string, address string, contact_number string, email string"
+    clusters = supplier_entity_clusters(spark.createDataFrame(rows, schema)).collect()
+    assert len(clusters) == 500 and {(r.cluster_id, r.cluster_size) for r in clusters} == {(1, 500)}

@@ -68,7 +68,7 @@ def staging_df(spark, changes=None):
 @pytest.fixture(scope="module")
 def golden(spark, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("golden"))
-    counts = migrate(staging_df(spark), out, TS, "tester", W, "strict", hot_rows=2)
+    counts = migrate(staging_df(spark), out, TS, "tester", W, "strict")
     return {r["table_name"]: r["row_count"] for r in counts.collect()}, current_load(spark, out)
 
 
@@ -130,7 +130,7 @@ def test_lines_and_invoices(golden):
 
 def test_summary_in_order(golden):
     _, t = golden
-    rows = reports.order_invoice_summary(t, W, hot_rows=1).orderBy("row_pos").collect()
+    rows = reports.order_invoice_summary(t, W).orderBy("row_pos").collect()
     got = [
         (r.row_pos, r.order_number, r.order_period, r.supplier_name, r.order_total_text.strip(), r.ord_status,
          r.inv_reference, r.invoice_total_text.strip(), r.action)

@@ -24,7 +24,7 @@ def staging(spark, data_dir):
 def built(spark, staging):
     suppliers = normalize.build_suppliers(staging, None, "tester").checkpoint()
     orders = normalize.build_orders(staging, suppliers.select("supplier_name", "supplier_id"), None, "tester")
-    numbered = normalize.numbered_lines(staging, orders, W, hot_rows=50).checkpoint()
+    numbered = normalize.numbered_lines(staging, orders, W).checkpoint()
     return Tables(
         suppliers=suppliers,
         orders=orders.checkpoint(),
@@ -70,7 +70,7 @@ def test_invoice_rows_equal_invoiced_lines(built):
 
 def test_summary_positions_dense(built):
     t, _ = built
-    rows = reports.order_invoice_summary(t, W, hot_rows=10).select("row_pos").collect()
+    rows = reports.order_invoice_summary(t, W).select("row_pos").collect()
     assert sorted(r.row_pos for r in rows) == list(range(1, len(rows) + 1))
 
 

@@ -11,9 +11,9 @@ from orderforge.operators.sequence import dense_sequence
 def _rows():
     rnd = random.Random(7)
     rows = []
-    # One hot group holding about a third of the rows, many small ones and a NULL group.
+    # Two hot groups with a third of the rows each, one of them NULL, and many small ones.
     for i in range(3000):
-        g = "hot" if i % 3 == 0 else (None if i % 97 == 0 else f"g{rnd.randint(0, 200)}")
+        g = "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"g{rnd.randint(0, 200)}")
         rows.append((g, rnd.randint(0, 50), f"r{i:05d}"))
     return rows
 
@@ -21,7 +21,7 @@ def _rows():
 def test_matches_row_number_with_hot_groups(spark):
     df = spark.createDataFrame(_rows(), "g string, v int, id string")
     order = [F.col("v").asc(), F.col("id").asc()]
-    got = dense_sequence(df, ["g"], order, "seq", hot_rows=200, num_partitions=7)
+    got = dense_sequence(df, ["g"], order, "seq", num_partitions=7)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     def key(r):
         return (r.g or "", r.g is None, r.id, r.seq)
