@@ -269,16 +269,24 @@ def nth_highest_order_per_supplier(orders: DataFrame, n: int = 3) -> DataFrame:
 SUPPLIER_GROUP = ["supplier_name", "contact_name", "contact_number"]
 
 
+def _totals_by_group(orders: DataFrame, suppliers: DataFrame, period: list[str]) -> DataFrame:
+    """Orders and their total per supplier group and period.
+
+    Orders are summed by supplier id first, so the join sees one row for each id and period.
+    """
+    by_id = orders.groupBy(*period, "supplier_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
+    return (
+        by_id.join(suppliers.select("supplier_id", *SUPPLIER_GROUP), "supplier_id")
+        .groupBy(*period, *SUPPLIER_GROUP)
+        .agg(F.sum("n").alias("total_orders"), F.sum("amount").cast("bigint").alias("order_total"))
+    )
+
+
 def _supplier_totals(t: Tables, date_from: _dt.date, date_to: _dt.date) -> DataFrame:
     orders = t.orders.where(F.col("order_date").between(F.lit(date_from), F.lit(date_to))).select(
         "supplier_id", "total_amount"
     )
-    sup = t.suppliers.select("supplier_id", *SUPPLIER_GROUP)
-    return (
-        orders.join(sup, "supplier_id")
-        .groupBy(*SUPPLIER_GROUP)
-        .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast("bigint").alias("order_total"))
-    )
+    return _totals_by_group(orders, t.suppliers, [])
 
 
 def supplier_order_totals(
@@ -326,17 +334,29 @@ def supplier_order_totals_with_idle(
     )
 
 
+def supplier_spend_by_quarter(t: Tables) -> DataFrame:
+    """Per calendar quarter and supplier group: orders, their total and the change from the quarter before.
+
+    A group without orders in the quarter before has no previous total, whatever it spent earlier.
+    """
+    orders = t.orders.where(F.col("order_date").isNotNull()).select(
+        "supplier_id", F.trunc("order_date", "quarter").alias("quarter_start"), "total_amount"
+    )
+    by_quarter = Window.partitionBy(*SUPPLIER_GROUP).orderBy("quarter_start")
+    follows = F.lag("quarter_start").over(by_quarter) == F.add_months("quarter_start", -3)
+    previous = F.when(follows, F.lag("order_total").over(by_quarter))
+    change = F.col("order_total") - F.col("previous_total")
+    ratio = F.when(F.col("previous_total") != 0, F.col("change") / F.abs("previous_total"))
+    totals = _totals_by_group(orders, t.suppliers, ["quarter_start"]).withColumn("previous_total", previous)
+    return totals.withColumn("change", change).withColumn("change_ratio", ratio.cast("double"))
+
+
 def supplier_monthly_order_totals(t: Tables) -> DataFrame:
     """Per calendar month and supplier group: dated orders and their total."""
     orders = t.orders.where(F.col("order_date").isNotNull()).select(
         "supplier_id", F.trunc("order_date", "month").alias("month"), "total_amount"
     )
-    sup = t.suppliers.select("supplier_id", *SUPPLIER_GROUP)
-    return (
-        orders.join(sup, "supplier_id")
-        .groupBy("month", *SUPPLIER_GROUP)
-        .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast("bigint").alias("order_total"))
-    )
+    return _totals_by_group(orders, t.suppliers, ["month"])
 
 
 def repeated_invoice_labels(invoices: DataFrame) -> DataFrame:

@@ -208,6 +208,10 @@ def supplier_monthly_order_totals(spark: SparkSession, data_dir: str) -> DataFra
     return reports.supplier_monthly_order_totals(read_published(spark, data_dir))
 
 
+def supplier_spend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.supplier_spend_by_quarter(read_published(spark, data_dir))
+
+
 def supplier_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supplier_action_summary(read_published(spark, data_dir), W)
 

@@ -256,6 +256,22 @@ ORACLE: dict[str, str] = {
         WHERE o.order_date IS NOT NULL
         GROUP BY ALL
     """,
+    "supplier_spend_by_quarter": """
+        WITH spend AS (
+            SELECT CAST(date_trunc('quarter', o.order_date) AS DATE) AS quarter_start, s.supplier_name, s.contact_name,
+                   s.contact_number, count(*) total_orders, CAST(sum(o.total_amount) AS BIGINT) order_total
+            FROM po_orders o JOIN po_suppliers s ON s.supplier_id = o.supplier_id
+            WHERE o.order_date IS NOT NULL
+            GROUP BY ALL
+        )
+        SELECT a.*, b.order_total AS previous_total, a.order_total - b.order_total AS change,
+               CAST(a.order_total - b.order_total AS DOUBLE) / nullif(abs(b.order_total), 0) AS change_ratio
+        FROM spend a LEFT JOIN spend b
+          ON b.quarter_start = a.quarter_start - INTERVAL 3 MONTH
+         AND b.supplier_name IS NOT DISTINCT FROM a.supplier_name
+         AND b.contact_name IS NOT DISTINCT FROM a.contact_name
+         AND b.contact_number IS NOT DISTINCT FROM a.contact_number
+    """,
     "repeated_invoice_labels": f"""
         SELECT {_LABEL} label, count(*) rows, CAST(sum(inv_amount) AS BIGINT) amount_sum
         FROM po_invoices GROUP BY 1 HAVING count(*) >= 2
