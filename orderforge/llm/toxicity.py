@@ -11,7 +11,7 @@ labelled documents that the trees have not seen turns their output into a probab
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +76,10 @@ def _rates(chunk: TextChunk, lexicon: np.ndarray, addressed: np.ndarray) -> np.n
     inner = chunk.ends - chunk.starts - 2  # a sign at either end is punctuation
     inner_letters = letters[np.maximum(chunk.ends - 1, chunk.starts)] - letters[np.minimum(chunk.starts + 1, chunk.ends)]
     disguised = (inner > 0) & (inner_letters < inner) & (letters[chunk.ends] > letters[chunk.starts])
-    count = lambda marks: np.bincount(rows, marks, minlength=len(chunk.batch))
+
+    def count(marks: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, marks, minlength=len(chunk.batch))
+
     n_hits = count(hits)
     capitals = chunk.per_row((chunk.data >= 65) & (chunk.data <= 90)) / np.maximum(chunk.per_row(_letters[chunk.data]), 1)
     loud = chunk.per_row((chunk.data == 33) | (chunk.data == 63)) / n_words
@@ -93,7 +96,6 @@ class ToxicityModel:
     share: float
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
-    columns: list[str] = field(default_factory=lambda: ["doc_id"])
 
     def features(self, docs: DataFrame, keep: list[str]) -> DataFrame:
         """The given columns of ``docs`` and a ``features`` vector of each text."""
