@@ -42,14 +42,22 @@ def built_order_refs(staging: DataFrame) -> DataFrame:
     )
 
 
-def annotate(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+def annotate(
+    staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, published_orders: DataFrame | None = None
+) -> DataFrame:
     """Every extract row, typed, with flags for what the migration keeps and rejects."""
-    return annotate_typed(typed_staging(staging, ref_width))
+    return annotate_typed(typed_staging(staging, ref_width), published_orders)
 
 
-def annotate_typed(typed: DataFrame) -> DataFrame:
-    """Add keep and reject flags to extract rows already typed by ``typed_staging``."""
-    refs = built_order_refs(typed).withColumn("has_order", F.lit(True))
+def annotate_typed(typed: DataFrame, published_orders: DataFrame | None = None) -> DataFrame:
+    """Add keep and reject flags to extract rows already typed by ``typed_staging``.
+
+    Lines need an order that the extract builds or, when given, one in ``published_orders``.
+    """
+    refs = built_order_refs(typed)
+    if published_orders is not None:
+        refs = refs.union(published_orders.select("order_ref").where("order_ref is not null")).distinct()
+    refs = refs.withColumn("has_order", F.lit(True))
     joined = typed.join(refs, "order_key", "left")
     is_header = F.col("order_line_amount").isNull()
     kept_header = is_header & F.col("supplier_name").isNotNull()
@@ -130,7 +138,9 @@ def write_quarantine_folder(staging: DataFrame, path: str, ref_width: int = DEFA
     quarantined_rows(staging, ref_width).select(*cols).write.mode("overwrite").parquet(path)
 
 
-def reject_entries(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+def reject_entries(
+    staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, checks: dict[str, str] = FATAL_CHECKS
+) -> DataFrame:
     """One row per rejected value: order_ref, batch_id, extract column name and raw text.
 
     Accepts the raw extract or one already annotated by ``annotate``.
@@ -142,7 +152,7 @@ def reject_entries(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> Da
                 F.coalesce(F.col(f"rej_{c}"), F.lit(False)),
                 F.struct(F.lit(src).alias("column_name"), F.col(src).alias("raw_value")),
             )
-            for c, src in FATAL_CHECKS.items()
+            for c, src in checks.items()
         ]
     )
     return (

@@ -7,8 +7,8 @@ Two policies:
 * ``quarantine``: load rejected values as NULL and write one quarantine row per
   rejected value.
 
-Each load goes to ``<out_dir>/loads/<load_id>``; the four tables, then the
-completion marker, then the ``CURRENT`` pointer are written in that order, so
+Each load goes to ``<out_dir>/loads/<load_id>``; the four tables, a report of the
+integrity rules they break, then the completion marker, then the ``CURRENT`` pointer are written in that order, so
 readers never see a half-written load. Every attempt has a ``load_id`` of its own, so a
 rerun that stops halfway leaves the previous load as it was.
 """
@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderforge.operators import normalize as N
+from orderforge.operators.checks import integrity_report
 from orderforge.operators.validate import annotate, reject_entries
 from orderforge.plans import storage
-from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS
+from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS, limits_for_width
 from orderforge.sources.published import Tables, read_load
 
+INTEGRITY_REPORT = "integrity_report"
 TABLE_ORDER = ["suppliers", "orders", "order_lines", "invoices"]
 
 
@@ -54,7 +56,12 @@ def fatal_reject_counts(annotated: DataFrame) -> dict[str, int]:
     return {c: int(row[c]) for c in FATAL}
 
 
-def annotate_once(staging: DataFrame, work_dir: str, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+def annotate_once(
+    staging: DataFrame,
+    work_dir: str,
+    ref_width: int = DEFAULT_REF_WIDTH,
+    published_orders: DataFrame | None = None,
+) -> DataFrame:
     """Parse and classify the extract once and keep the result as a work table.
 
     Every later step (reject scan, suppliers, orders, lines, invoices,
@@ -62,7 +69,7 @@ def annotate_once(staging: DataFrame, work_dir: str, ref_width: int = DEFAULT_RE
     once per extract row and the lineage back to the raw scan is cut.
     """
     path = f"{work_dir}/typed_extract"
-    annotate(staging, ref_width).write.mode("overwrite").parquet(path)
+    annotate(staging, ref_width, published_orders).write.mode("overwrite").parquet(path)
     return staging.sparkSession.read.parquet(path)
 
 
@@ -97,6 +104,12 @@ def build_tables(
     return tables, orphans
 
 
+def write_integrity_report(spark: SparkSession, load_dir: str, ref_width: int = DEFAULT_REF_WIDTH) -> None:
+    """Check every declared rule on a load's tables and write the report beside them; it never fails the load."""
+    report = integrity_report(read_load(spark, load_dir), limits_for_width(ref_width), table_prefix="")
+    report.coalesce(1).write.parquet(f"{load_dir}/{INTEGRITY_REPORT}")
+
+
 def migrate(
     staging: DataFrame,
     out_dir: str,
@@ -132,6 +145,7 @@ def migrate(
         ).parquet(f"{load_dir}/quarantine")
         extra.append(("quarantine", spark.read.parquet(f"{load_dir}/quarantine").count()))
     storage.remove_own(spark, work_dir)
+    write_integrity_report(spark, load_dir, ref_width)
     written = read_load(spark, load_dir)
     rows = [(name, written.as_dict()[name].count()) for name in TABLE_ORDER] + extra
     storage.write_text(spark, f"{load_dir}/{storage.MARKER}", "\n".join(f"{n}\t{c}" for n, c in rows) + "\n")
