@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,42 @@ def clean_amount(c: Column) -> Column:
     return amount_parts(c)[0]
 
 
+# Full English month names, January first.
+MONTH_NAMES = """JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER""".split()
+
+# What each part of a date format matches.
+DATE_FORMAT_PARTS = {
+    "YYYY": "([0-9]{4})",
+    "YY": "([0-9]{2})",
+    "MONTH": f"({'|'.join(MONTH_NAMES)})",
+    "MON": f"({'|'.join(MONTH_ABBREVIATIONS)})",
+    "MM": "([0-9]{1,2})",
+    "DD": "([0-9]{1,2})",
+}
+
+
+def date_in_format(text: Column, date_format: str) -> Column:
+    """The date of a text in a format such as ``DD-MON-YY`` or ``YYYY-MM-DD``, else NULL.
+
+    A format holds one day (``DD``), one month (``MM``, ``MON`` or ``MONTH``), one year (``YYYY``, or
+    ``YY`` for 20YY) and any signs between them. Outer spaces and case do not matter.
+    """
+    parts = re.findall("|".join(DATE_FORMAT_PARTS) + "|[^A-Za-z0-9]+", date_format)
+    fields = [p for p in parts if p in DATE_FORMAT_PARTS]
+    if "".join(parts) != date_format or sorted(f[0] for f in fields) != ["D", "M", "Y"]:
+        raise ValueError(f"not a date format: {date_format!r}")
+    pattern = "(?i)^" + "".join(DATE_FORMAT_PARTS.get(p) or re.escape(p) for p in parts) + r"\z"
+    found = {f[0]: F.regexp_extract(F.trim(text), pattern, i) for i, f in enumerate(fields, 1)}
+    month, year = found["M"], found["Y"]
+    if "MM" not in fields:
+        numbers = F.create_map(*[x for k, v in MONTH_ABBREVIATIONS.items() for x in (F.lit(k), F.lit(str(v)))])
+        month = F.try_element_at(numbers, F.upper(F.substring(month, 1, 3)))
+    if "YY" in fields:
+        year = F.concat(F.lit("20"), year)
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(found["D"], 2, "0"))
+    return F.when(F.trim(text).rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
 DATE_PATTERN = r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-[0-9]{4}\z"
 
 

@@ -80,6 +80,28 @@ def clean_dates(staging: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFr
     )
 
 
+def recover_rejected_dates(staging: DataFrame, formats: list[str], columns: list[str] = DATE_COLUMNS) -> DataFrame:
+    """Read the dates that ``clean_dates`` rejects with further formats, tried in order.
+
+    Returns one row per rejected value with its text, the recovered date and the format that
+    fits; both are NULL if none does. See ``cleaning.date_in_format`` for how formats are spelled.
+    """
+    rejected = [F.when(~F.col(f"{c}_ok"), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text"))) for c in columns]
+    values = (
+        clean_dates(staging, columns)
+        .select("order_ref", "batch_id", F.explode(F.array(*rejected)).alias("value"))
+        .where("value is not null")
+        .select("order_ref", "batch_id", "value.*")
+    )
+    dates = [C.date_in_format(F.col("raw_text"), f) for f in formats]
+    fitting = [F.when(d.isNotNull(), F.lit(f)) for d, f in zip(dates, formats)]
+    return values.select(
+        "*",
+        F.coalesce(*dates, F.lit(None).cast("date")).alias("recovered_date"),
+        F.coalesce(*fitting, F.lit(None).cast("string")).alias("format"),
+    )
+
+
 def with_invoice_parts(df: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
     """Add inv_base, inv_ref_pay and pay_ok from invoice_reference."""
     ref = F.col("invoice_reference")

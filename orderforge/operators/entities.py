@@ -8,9 +8,10 @@ so a key shared by very many tuples makes no pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderforge.functions.cleaning import clean_phone
 from orderforge.operators.components import connected_components
 
 # Phone pieces shorter than this are too short to identify a supplier.
@@ -45,3 +46,41 @@ def supplier_entity_clusters(suppliers: DataFrame, min_phone_length: int = MIN_P
     return labels.join(sizes, "label").select(
         "supplier_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint").alias("cluster_size")
     )
+
+
+MASTER_FIELDS = ["supplier_name", "contact_name", "address", "contact_number", "email"]
+
+
+def supplier_master(staging: DataFrame, suppliers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One master record per cluster of supplier tuples.
+
+    Each field is the non-empty value on most extract rows of the cluster, the smallest of equally
+    frequent ones, chosen without regard to the other fields. Rows are counted per tuple and then per
+    value before they meet in a cluster, so a supplier on very many rows stays small.
+    """
+    used = staging.select(
+        "supplier_name",
+        F.col("supp_contact_name").alias("contact_name"),
+        F.col("supp_address").alias("address"),
+        clean_phone(F.col("supp_contact_number")).alias("contact_number"),
+        F.col("supp_email").alias("email"),
+    ).groupBy(*MASTER_FIELDS).agg(F.count(F.lit(1)).alias("rows"))
+    same = [F.col(f"u.{c}").eqNullSafe(F.col(f"s.{c}")) for c in MASTER_FIELDS]
+    members = used.alias("u").join(suppliers.alias("s"), same).select("s.supplier_id", "u.*").join(clusters, "supplier_id")
+    fields = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in MASTER_FIELDS]))
+    values = (
+        members.select("cluster_id", "rows", fields.alias("f"))
+        .groupBy("cluster_id", "f.field", "f.value")
+        .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("tuples"))
+    )
+
+    def most_frequent(field: str) -> Column:
+        usable = (F.col("field") == field) & (F.col("value") != "")
+        return F.min(F.when(usable, F.struct(-F.col("rows"), "value")))["value"].alias(field)
+
+    once = F.col("field") == MASTER_FIELDS[0]
+    return values.groupBy("cluster_id").agg(
+        *[most_frequent(c) for c in MASTER_FIELDS],
+        F.sum(F.when(once, F.col("tuples"))).alias("tuples"),
+        F.sum(F.when(once, F.col("rows"))).alias("staging_rows"),
+    )

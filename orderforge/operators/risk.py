@@ -5,7 +5,8 @@ Per order, features are built from its lines and the invoices naming it
 they are the outcome). The label is whether any invoice naming the order is
 PENDING. Orders dated before a cut-off date train a logistic regression
 (Spark ML, distributed); later orders are held out and scored, so the model
-is judged on orders it has not seen, as it would be on new orders.
+is judged on orders it has not seen, as it would be on new orders. Orders without a
+date are scored too, but neither train nor judge the model.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from orderforge.operators.reports import embedded_order
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.sources.published import Tables
 
+CLOSED_STATES = ["CLOSED", "CANCELLED"]
+
 FEATURES = [
     "log_total",
     "lines",
@@ -35,7 +38,7 @@ FEATURES = [
 
 
 def order_features(t: Tables, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
-    """One row per order row with a date: features and the pending label."""
+    """One row per order row: features and the pending label."""
     lines = t.order_lines.groupBy("order_ref").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("inv_reference").isNull()).alias("uninvoiced_lines"),
@@ -51,7 +54,7 @@ def order_features(t: Tables, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
             F.max((F.upper("inv_status") == "PENDING").cast("int")).alias("pending"),
         )
     )
-    orders = t.orders.where(F.col("order_date").isNotNull()).select("order_ref", "order_date", "ord_status", "total_amount")
+    orders = t.orders.select("order_ref", "order_date", "ord_status", "total_amount")
     j = orders.join(lines, "order_ref", "left").join(inv, "order_ref", "left")
     total = F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0))
     return j.select(
@@ -65,19 +68,19 @@ def order_features(t: Tables, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
         F.coalesce("invoice_rows", F.lit(0)).cast("double").alias("invoice_rows"),
         F.coalesce("instalments", F.lit(0)).cast("double").alias("instalments"),
         F.when(total > 0, F.coalesce("invoice_amount", F.lit(0.0)) / total).otherwise(0.0).alias("invoiced_share"),
-        F.month("order_date").cast("double").alias("month"),
+        F.coalesce(F.month("order_date").cast("double"), F.lit(6.5)).alias("month"),
         F.coalesce("pending", F.lit(0)).cast("double").alias("label"),
     )
 
 
 def follow_up_risk_model(t: Tables, ref_width: int = DEFAULT_REF_WIDTH, train_share: float = 0.8) -> DataFrame:
-    """Score every dated order with the probability of a pending invoice.
+    """Score every order with the probability of a pending invoice.
 
-    Returns order_ref, ord_status, in_training, pending (observed), score,
+    Returns order_ref, ord_status, is_open (neither closed nor cancelled), in_training, pending (observed), score,
     follow_up (score at least 0.5) and held_out_auc, the area under the ROC
     curve on the orders after the cut-off date.
     """
-    feats = order_features(t, ref_width).withColumn("day", F.datediff("order_date", F.lit("1970-01-01"))).persist()
+    feats = order_features(t, ref_width).withColumn("day", F.datediff("order_date", F.lit("1970-01-01"))).checkpoint()
     cutoff = feats.approxQuantile("day", [train_share], 0.001)[0]
     train = feats.where(F.col("day") <= cutoff)
     model = Pipeline(
@@ -90,14 +93,13 @@ def follow_up_risk_model(t: Tables, ref_width: int = DEFAULT_REF_WIDTH, train_sh
     scored = model.transform(feats).withColumn("score", vector_to_array("probability")[1])
     held_out = scored.where(F.col("day") > cutoff)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
-    out = scored.select(
+    return scored.select(
         "order_ref",
         "ord_status",
-        (F.col("day") <= cutoff).alias("in_training"),
+        (~F.coalesce(F.upper(F.trim("ord_status")).isin(CLOSED_STATES), F.lit(False))).alias("is_open"),
+        F.coalesce(F.col("day") <= cutoff, F.lit(False)).alias("in_training"),
         (F.col("label") > 0).alias("pending"),
         "score",
         (F.col("score") >= 0.5).alias("follow_up"),
         F.lit(float(auc)).alias("held_out_auc"),
     )
-    feats.unpersist()
-    return out

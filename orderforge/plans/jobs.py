@@ -13,9 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderforge.operators import approx, checks, cleanse, entities, load_diff, normalize, reports, risk, validate
+from orderforge.operators import approx, billing, checks, cleanse, entities, load_diff, normalize, reports, risk, validate
 from orderforge.plans.incremental import incremental_migrate_by_batch as _incremental
-from orderforge.plans.migrate import current_load, migrate
+from orderforge.plans.migrate import INTEGRITY_REPORT, current_load, current_load_dir, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
 from orderforge.sources.published import read_published
@@ -25,6 +25,8 @@ W = DEFAULT_REF_WIDTH
 LOAD_USER = "migration"
 REPORT_FROM = _dt.date(2017, 1, 1)
 REPORT_TO = _dt.date(2017, 8, 31)
+AGEING_DATE = _dt.date(2018, 12, 31)
+FURTHER_DATE_FORMATS = ["DD-MONTH-YYYY", "DD-MON-YY", "DD/MM/YYYY", "YYYY-MM-DD"]
 
 
 def staging_path(data_dir: str) -> str:
@@ -63,6 +65,10 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.clean_dates(_staging(spark, data_dir))
 
 
+def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleanse.recover_rejected_dates(_staging(spark, data_dir), FURTHER_DATE_FORMATS)
+
+
 def split_invoice_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.split_invoice_refs(_staging(spark, data_dir), W)
 
@@ -123,6 +129,13 @@ def migrate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _migrate(spark, data_dir, "quarantine", "with_quarantine")
 
 
+def migrate_with_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the extract and return the integrity report written beside the new tables."""
+    _migrate(spark, data_dir, "quarantine", "with_integrity_report")
+    load_dir = current_load_dir(spark, f"{work_dir(spark)}/with_integrity_report")
+    return spark.read.parquet(f"{load_dir}/{INTEGRITY_REPORT}")
+
+
 def _migrated_tables(spark: SparkSession, data_dir: str):
     out = f"{work_dir(spark)}/with_quarantine"
     staging = _staging(spark, data_dir)
@@ -256,6 +269,14 @@ def approx_distinct_orders_per_supplier(spark: SparkSession, data_dir: str) -> D
     return approx.approx_distinct_orders_per_supplier(_staging(spark, data_dir), W)
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.order_reconciliation(read_published(spark, data_dir), W)
+
+
+def pending_invoice_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.pending_invoice_ageing(read_published(spark, data_dir), AGEING_DATE, W)
+
+
 # Extract validation ------------------------------------------------------------------
 
 
@@ -302,6 +323,12 @@ def supplier_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.supplier_entity_clusters(suppliers.checkpoint())
 
 
+def supplier_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = _staging(spark, data_dir)
+    suppliers = normalize.build_suppliers(staging, load_stamp(staging), LOAD_USER).checkpoint()
+    return entities.supplier_master(staging, suppliers, entities.supplier_entity_clusters(suppliers))
+
+
 def load_diff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = _staging(spark, data_dir)
     ts = load_stamp(staging)
