@@ -13,6 +13,7 @@ from orderforge.operators.billing import order_reconciliation, pending_invoice_a
 from orderforge.operators.cleanse import recover_rejected_dates
 from orderforge.operators.entities import supplier_entity_clusters, supplier_master
 from orderforge.operators.normalize import build_suppliers
+from orderforge.operators.risk import follow_up_risk_model
 from orderforge.plans.migrate import INTEGRITY_REPORT, current_load_dir, migrate
 from orderforge.schemas import MONEY, STAGING_SCHEMA, TABLE_SCHEMAS
 from orderforge.sources.published import Tables
@@ -108,3 +109,28 @@ def test_a_new_load_reports_the_rules_it_breaks(spark, tmp_path):
     assert {(r.table_name, r.rule, r.violations) for r in report if not r.passed and "not_null" not in r.rule} == {
         ("orders", "primary_key", 1), ("orders", "limit:ord_status", 2)
     }
+
+
+def test_undated_orders_are_scored_but_never_train(spark):
+    refs = [f"PO{i:03d}" for i in range(40)]
+    day = dt.date(2018, 1, 1)
+    orders = [
+        {"order_ref": r, "supplier_id": 1, "total_amount": 10 + i, "ord_status": "closed" if i % 4 else "Open",
+         "order_date": None if i < 3 else day + dt.timedelta(i)}
+        for i, r in enumerate(refs)
+    ]
+    invoices = [
+        {"inv_reference": f"INV_{r}", "inv_seq": 1, "inv_amount": 5, "inv_status": "Pending" if i % 2 else "Paid"}
+        for i, r in enumerate(refs)
+    ]
+    t = Tables(
+        suppliers=table(spark, "suppliers", [{"supplier_id": 1}]),
+        orders=table(spark, "orders", orders),
+        order_lines=table(spark, "order_lines", [{"order_ref": r, "line_amount": 5} for r in refs]),
+        invoices=table(spark, "invoices", invoices),
+    )
+    got = {r.order_ref: r for r in follow_up_risk_model(t, 5).collect()}
+    assert sorted(got) == refs
+    assert not any(got[r].in_training for r in refs[:3])
+    assert all(0 <= r.score <= 1 for r in got.values())
+    assert [r for r in refs if got[r].is_open] == refs[::4]
