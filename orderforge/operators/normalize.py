@@ -62,7 +62,22 @@ def build_suppliers(
     Binary UTF-8 order with NULL first; the numbering is spread over range
     partitions rather than a single-task window.
     """
-    tuples = supplier_tuples(staging)
+    return number_suppliers(supplier_tuples(staging), load_ts, load_user)
+
+
+def tuples_of(suppliers: DataFrame) -> DataFrame:
+    """The supplier tuples that a supplier table holds, named as ``supplier_tuples`` names them."""
+    return suppliers.select(
+        "supplier_name",
+        F.col("contact_name").alias("supp_contact_name"),
+        F.col("address").alias("supp_address"),
+        "contact_number",
+        F.col("email").alias("supp_email"),
+    )
+
+
+def number_suppliers(tuples: DataFrame, load_ts=None, load_user=None) -> DataFrame:
+    """Supplier table of distinct supplier tuples."""
     order = [F.col(c).asc_nulls_first() for c in SUPPLIER_TUPLE]
     numbered = dense_sequence(tuples, [], order, "supplier_id", out_type="bigint")
     return numbered.select(
