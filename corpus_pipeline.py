@@ -32,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    gone = NearDuplicates().components(docs).where("not kept").select("doc_id").distinct()
+    """Keep one document of each group of near-duplicates: texts with a similarity of 0.8 or more."""
+    gone = NearDuplicates(min_percent=80, min_matches=27).components(docs).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
