@@ -32,9 +32,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: texts with a similarity of 0.8 or more."""
-    gone = NearDuplicates(min_percent=80, min_matches=27).components(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group of near-duplicates, one with the smallest doc_id.
+
+    Texts are near-duplicates from a similarity of 0.8 on. Rows are told apart by their id and text, so an id
+    may be NULL or stand for several texts. Of rows that agree in both, one stays. Texts without words all stay.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = NearDuplicates(min_percent=80, min_matches=27).components(rows.select(F.col("__row").alias("doc_id"), "text"))
+    copies = (
+        groups.where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("__row"))
+        .agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    stays = copies.join(rows.select("__row", "doc_id").distinct(), "__row").groupBy("component_id").agg(first.alias("first"))
+    stays = stays.select(F.col("first.__row").alias("__row"), F.lit(True).alias("stays"))
+    affected = copies.join(stays, "__row", "left").where("stays is null or copies > 1").select("__row", "stays").checkpoint()
+    others = rows.join(affected, "__row", "left_anti")
+    one_of_copies = rows.join(affected.where("stays"), "__row", "left_semi").dropDuplicates(["__row"])
+    return others.union(one_of_copies).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

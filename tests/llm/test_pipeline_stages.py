@@ -1,8 +1,8 @@
-"""Stages of the corpus pipeline on near copies."""
+"""Stages of the corpus pipeline on near copies and on repeated rows."""
 
 import random
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
 
 
 def prose(seed, n):
@@ -15,3 +15,13 @@ def test_near_copies_at_four_fifths_are_dropped(spark):
     near = [f"edit{i}" if i in (30, 75, 120) else w for i, w in enumerate(base)]
     docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(prose(1, 150)))], "doc_id long, text string")
     assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_one_of_repeated_rows_stays_whole(spark):
+    a, b, c, d = (" ".join(prose(seed, 60)) for seed in range(10, 14))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, None), (5, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = drop_near_duplicates(spark, docs, "")
+    want = [(1, a), (None, b), (2, c), (3, d), (4, None), (5, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, want))
+    assert {r.text for r in cut_repeated_passages(spark, kept, "").collect()} == {a, b, c, d, None, ""}
