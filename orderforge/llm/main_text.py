@@ -1,24 +1,24 @@
 """Main text of web pages from templates deduced per host.
 
-1. Every element is a token: its place among the containers of the page, with their names and
-   classes. Tokens that occur equally often on every page of a host form an equivalence class.
-   An order-independent hash over (page, occurrences) stands for that vector, so a host of any size is
-   summed before the shuffle and never gathered.
-2. Classes that occur on enough pages, and whose containers do too, nest into the host's template.
-   It tells which containers hold the article, and which hold the same text on every page.
-3. What is left are the slots. Text in slots of the article is kept; menus, notices, adverts, forms,
-   comments and the like are left out by the role that their element or class names.
+1. Where a page has an article or main element, the text in it is the main text.
+2. On other pages, the containers and the texts outside menus, adverts and the like are tokens. Tokens that occur
+   equally often on every page of a host form an equivalence class. An order-independent hash over (page, occurrences)
+   stands for that vector, so a host of any size is summed before the shuffle and never gathered.
+3. Texts in the class of a container come and go with the markup: they are the template. All others are slots, and kept.
+   Copies of one page count once, as they tell nothing about what changes between pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARTICLE, ASIDE, OPEN = "article", "aside", ""
@@ -33,6 +33,8 @@ ASIDE_WORDS = set(
     notices popup promo related replies respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+#: Words that may stand beside these in one name: main-nav is a menu, but no-sidebar and comments-open tell of the layout.
+PART_WORDS = set("area bar block bottom box container global inner item items links list main page post section site slot top wrap wrapper".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements that a stray end tag of a smaller one does not close.
@@ -71,12 +73,13 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         path, role = stack[-1][1:]
         if not m[2]:
-            words = [w.lower() for found in _NAMES.findall(m[4]) for w in _WORDS.findall("".join(found))]
+            names = [_WORDS.findall(n.lower()) for found in _NAMES.findall(m[4]) for n in "".join(found).split()]
+            words = [w for n in names for w in n]
             if name in CONTAINERS or words or name in ELEMENT_ROLES:
                 path = f"{path}/{'.'.join([name, *words])}"
             role = ELEMENT_ROLES.get(name, role)
             # A page header is no part of an article, an article's own header is.
-            if name == "header" and role != ARTICLE or ASIDE_WORDS.intersection(words) and name not in ("html", "body"):
+            if name == "header" and role != ARTICLE or name not in ("html", "body", "article", "main") and any(map(_names_aside, names)):
                 role = ASIDE
             if stack[-1][2] == ASIDE:
                 role = ASIDE
@@ -87,6 +90,16 @@ def text_blocks(html: str) -> Iterator[tuple[str, str, str]]:
             yield path, role, ""
 
 
+def _names_aside(words: list[str]) -> bool:
+    """Whether the words of one class, id or role name something other than the article."""
+    return not ASIDE_WORDS.isdisjoint(words) and ASIDE_WORDS.union(PART_WORDS).issuperset(words)
+
+
+def _token(path: str, text: str = "") -> int:
+    """Key of a container, or of a text in it."""
+    return int.from_bytes(blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _moved(stack: list, name: str, closes: bool, path: str, role: str) -> list:
     """The open elements after a start or end tag."""
     if not closes:
@@ -102,65 +115,49 @@ def _moved(stack: list, name: str, closes: bool, path: str, role: str) -> list:
 
 @dataclass(frozen=True)
 class MainText:
-    """Settings: pages, and share of a host's pages, that a token class needs to be template."""
+    """Settings: different pages, and share of a host's different pages, that a token class needs to be template."""
 
     min_pages: int = 3
     min_share: float = 0.1
 
     def templates(self, pages: DataFrame) -> DataFrame:
-        """Per host: the containers of its template that hold an article, and those whose text never changes."""
+        """Per host, the keys of the texts that belong to its template."""
 
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for host, page, html in zip(*(batch.column(c) for c in ("host", "page_id", "html")), strict=True):
-                    found: dict[str, list] = {}
-                    for path, role, text in text_blocks(html.as_py() or ""):
-                        token = found.setdefault(path, [role, 0, []])
-                        token[1] += not text
-                        token[2].append(text)
-                    rows += [
-                        (host.as_py(), page.as_py(), path, role, times, " ".join(" ".join(texts).split()))
-                        for path, (role, times, texts) in found.items()
-                    ]
-                names = ["host", "page_id", "path", "role", "times", "text"]
-                types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-                columns = list(zip(*rows, strict=True)) or [[]] * 6
+                for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+                    blocks = [(path, " ".join(text.split()), not text) for path, role, text in text_blocks(html.as_py() or "") if role == OPEN]
+                    copy = _token("", "\0".join(text for _, text, _ in blocks if text))
+                    # The page is a container as well, for texts that stand on every one.
+                    found = Counter([(_token("page"), False)])
+                    found.update((_token(path, text), bool(text)) for path, text, starts in blocks if text or starts)
+                    rows += [(host, copy, token, is_text, times) for (token, is_text), times in found.items()]
+                names = ["host", "copy", "token", "is_text", "times"]
+                types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+                columns = list(zip(*rows, strict=True)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
 
-        found = pages.mapInArrow(tokens, "host string, page_id long, path string, role string, times long, text string")
-        summed = (
-            found.select("host", "path", "role", F.xxhash64("page_id", "times").alias("vector"), F.xxhash64("text").alias("text"))
-            .groupBy("host", "path", "role")
-            .agg(F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), (F.min("text") == F.max("text")).alias("fixed"))
-            .where(F.col("pages") >= self.min_pages)
-        )
-        in_host = Window.partitionBy("host")
+        found = pages.select("host", "html").mapInArrow(tokens, "host string, copy long, token long, is_text boolean, times long")
         classes = (
-            summed.withColumn("most", F.max("pages").over(in_host))
-            .where(F.col("pages") >= self.min_share * F.col("most"))
-            .groupBy("host", "vector", "pages")
-            .agg(F.collect_list(F.struct("path", "role", "fixed")).alias("tokens"))
-            .groupBy("host")
-            .agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-        )
-        known = F.transform("tokens", lambda t: t.path)
-        nested = F.filter(
-            "tokens", lambda t: (F.substring_index(t.path, "/", 2) == t.path) | F.array_contains(known, F.regexp_replace(t.path, "/[^/]*$", ""))
-        )
-        classes = classes.withColumn("tokens", nested)
-        return classes.select(
-            F.col("host").alias("of"),
-            F.exists("tokens", lambda t: t.role == ARTICLE).alias("has_article"),
-            F.transform(F.filter("tokens", lambda t: t.fixed & (t.role == OPEN)), lambda t: t.path).alias("fixed"),
+            found.distinct()
+            .groupBy("host", "token", "is_text")
+            .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("copy", "times")).alias("vector"))
+            .where(F.col("pages") >= self.min_pages)
+            .groupBy("host", "pages", "vector")
+            .agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.bool_or(~F.col("is_text")).alias("valid"))
+            .where("valid")
         )
+        hosts = classes.groupBy("host").agg(F.max("pages").alias("most"), F.collect_list(F.struct("pages", "texts")).alias("classes"))
+        frequent = F.filter("classes", lambda c: c.pages >= self.min_share * F.col("most"))
+        return hosts.select(F.col("host").alias("of"), F.flatten(F.transform(frequent, lambda c: c.texts)).alias("template"))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """The main text of every page: page_id, url, text and n_chars, one row for each row of ``pages``.
 
         ``pages`` has page_id, url and html; other columns are ignored. A NULL or empty page gives an empty text, a page
-        that ends early the text up to there. Pages without a host in their url share one template. On hosts
-        that name no article, all text counts that no role and no template excludes.
+        that ends early the text up to there. Pages without a host in their url share one template. On pages
+        without an article or main element, all text counts that no role and no template excludes.
         """
         host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
         pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
@@ -168,16 +165,17 @@ class MainText:
         def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = []
-                for html, article, fixed in zip(*(batch.column(c) for c in ("html", "has_article", "fixed")), strict=True):
-                    blocks = list(text_blocks(html.as_py() or ""))
-                    wanted = {ARTICLE} if article.as_py() or any(b[1] == ARTICLE for b in blocks) else {OPEN, ARTICLE}
-                    skip = set(fixed.as_py() or ())
-                    kept = (" ".join(text.split()) for path, role, text in blocks if role in wanted and path not in skip)
+                for html, template in zip(batch.column("html"), batch.column("template"), strict=True):
+                    blocks = [(path, role, " ".join(text.split())) for path, role, text in text_blocks(html.as_py() or "")]
+                    kept = [text for _, role, text in blocks if role == ARTICLE]
+                    if not any(kept):
+                        skip = set(template.as_py() or ())
+                        kept = [text for path, role, text in blocks if role == OPEN and text and _token(path, text) not in skip]
                     found.append(" ".join(t for t in kept if t))
                 columns = [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
-        joined = pages.join(self.templates(pages), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "has_article", "fixed")
+        joined = pages.join(self.templates(pages), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "template")
         return joined.mapInArrow(texts, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -43,3 +43,25 @@ def test_main_text(spark):
     assert [got[10 + i].text for i in range(4)] == [f"text {i}" for i in range(4)]
     assert (got[21].text, got[22].text, got[23].text, got[23].n_chars) == ("", "", "plain text", 10)
     assert len(got) == len(rows)
+
+
+def extracted(spark, pages):
+    rows = [(i, "http://a.org/", html) for i, html in enumerate(pages)]
+    return [r.text for r in MainText().extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_pages_of_one_host_with_two_layouts(spark):
+    pages = [page(f"<article>story {i}</article>") for i in range(5)] + [page(f"<div class=content>note {i}</div>") for i in range(5)]
+    assert extracted(spark, pages) == [f"story {i}" for i in range(5)] + [f"note {i}" for i in range(5)]
+
+
+def test_template_texts_go_and_copies_are_no_evidence(spark):
+    shared = [f"<body><div class=content><p>All rights kept<p>note {i}</div></body>" for i in range(4)]
+    assert extracted(spark, shared) == [f"note {i}" for i in range(4)]
+    assert extracted(spark, ["<body><div>One text</div></body>"] * 4) == ["One text"] * 4
+
+
+def test_class_names_that_tell_of_the_layout(spark):
+    tags = ["article class='post comments-open'", "main class='no-sidebar'", "div class='content with-sidebar'", "article class=comments"]
+    pages = [f"<body><{tag}>text {i}</{tag.split()[0]}><div class='main-nav'>menu</div><div class=sidebar>more</div></body>" for i, tag in enumerate(tags)]
+    assert extracted(spark, pages) == [f"text {i}" for i in range(4)]
