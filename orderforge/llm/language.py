@@ -36,6 +36,10 @@ def _ngrams(chunk: TextChunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     points = np.frombuffer(chunk.data.tobytes().decode().encode("utf-32-le"), np.uint32)
     heads = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])[chunk.offsets]
     signs = np.where(points < 0x10000, _letters()[np.minimum(points, 0xFFFF)], points)
+    high = points > 0xFFFF
+    if high.any():
+        found, at = np.unique(points[high], return_inverse=True)
+        signs[high] = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, found.tolist())], np.uint32)[at]
     # A boundary before each text; of several in a row, the first one stays.
     signs = np.insert(signs, heads[:-1], 0)
     heads = heads + np.arange(len(heads))

@@ -160,6 +160,8 @@ def test_language_on_held_out_texts(spark):
     got = {r.doc_id: r for r in LanguageModel.fit(docs.where("doc_id < 40")).predict(docs).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows)
     assert [got[i].lang_pred for i in (90, 91)] == ["und", "und"] and got[92].lang_pred in texts
+    emoji = LanguageModel.fit(docs).predict(spark.createDataFrame([(1, "😀😀 🎉🚀")], "doc_id long, text string")).first()
+    assert (emoji.lang_pred, emoji.score) == ("und", 0.0)
     nothing = LanguageModel.fit(docs.where("false")).predict(docs).collect()
     assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
 
