@@ -28,14 +28,39 @@ NOTICES = {
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    **{
+        f"{short}-{version}": [
+            f"licensed under the GNU {kind}General Public License, version {version}",
+            f"under the terms of the GNU {kind}General Public License version {version}",
+            f"it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License",
+            f"GNU {kind}General Public License Version {version}, {date}",
+        ]
+        for short, kind, version, date in [
+            ("GPL", "", "2", "June 1991"),
+            ("GPL", "", "3", "29 June 2007"),
+            ("LGPL", "Lesser ", "2.1", "February 1999"),
+            ("LGPL", "Lesser ", "3", "29 June 2007"),
+            ("AGPL", "Affero ", "3", "19 November 2007"),
+        ]
+    },
+    "MPL-2.0": ["the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "ISC": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
+    # Both start alike; after the second condition, one has a third and the other its disclaimer.
+    "BSD-2-Clause": ["other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"],
+    "BSD-3-Clause": ["the names of its contributors may be used to endorse or promote products derived from this software"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication", "Creative Commons CC0 1.0 Universal"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
 }
+#: GNU licences are named with a minor version.
+NOTICES = {f"{name}.0" if name.endswith(("GPL-2", "GPL-3")) else name: texts for name, texts in NOTICES.items()}
+
+_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 
 
 @dataclass(frozen=True)
@@ -48,13 +73,18 @@ class LicenseScan:
     bands: int = 3
     min_containment: float = 0.8
 
-    def _shingles(self, text: Column) -> Column:
-        """Hashes of all runs of ``shingle_words`` words, in order; words are letters and digits in lower case."""
+    def _shingles(self, text: Column, last_word: str = "") -> Column:
+        """Hashes of all runs of ``shingle_words`` words, in order; words are letters and digits in lower case.
+
+        With ``last_word``, only of runs whose last word matches that pattern.
+        """
         words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
         def hashes(words: Column) -> Column:
             last = F.size(words) - self.shingle_words + 1
             runs = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+            if last_word:
+                runs = F.filter(runs, lambda i: F.element_at(words, i + self.shingle_words - 1).rlike(last_word))
             return F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, self.shingle_words)))
 
         return _bound(words, hashes)
@@ -66,23 +96,35 @@ class LicenseScan:
         return [F.transform(starts, _minimum(shingles, self.window, band)) for band in range(self.bands)]
 
     def index(self, spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-        """Keys that retrieve a notice: license, notice (its shingles), key.
+        """Keys that retrieve a notice: license, notice (its shingles), versions (those that end in a number), key.
 
         A notice of more shingles than a window is known by the bands of its windows, one starting at each
         shingle; a shorter one by its shingles. That makes a few rows for each word of the notices.
         """
         rows = [(name, text) for name, texts in notices.items() for text in texts]
         whole = spark.createDataFrame(rows, "license string, text string").select(
-            "license", self._shingles(F.col("text")).alias("notice")
+            "license", self._shingles(F.col("text")).alias("notice"), self._shingles(F.col("text"), "^[0-9]+$").alias("versions")
         )
         keys = F.when(F.size("notice") > self.window, F.concat(*self._minima(F.col("notice"), 1))).otherwise(F.col("notice"))
-        return whole.select("license", "notice", F.explode(keys).alias("key")).distinct()
+        return whole.select("license", "notice", "versions", F.explode(keys).alias("key")).distinct()
+
+    @staticmethod
+    def _tags(docs: DataFrame) -> DataFrame:
+        """Licences that SPDX-License-Identifier tags name: doc_id, license, containment, at (the word where the first tag starts)."""
+        tags = F.regexp_extract_all("text", F.lit(_TAG), F.lit(1))
+        names = F.split(F.regexp_replace(F.array_join(tags, " OR "), r"\s+WITH\s+[^\s()]+", ""), r"[\s()]+")
+        before = F.split(F.substring_index("text", "SPDX-License-Identifier:", 1), r"[^\p{L}\p{N}]+")
+        at = F.size(F.filter(before, lambda w: w != "")) + 1
+        found = docs.where(F.col("text").contains("SPDX-License-Identifier:")).select("doc_id", F.explode(names).alias("name"), at.alias("at"))
+        license = F.regexp_replace("name", r"(-only|-or-later|\+)$", "")
+        return found.where("name not in ('', 'AND', 'OR')").select("doc_id", license.alias("license"), F.lit(1.0).alias("containment"), "at")
 
     def scan(self, docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
         """Find licence notices in the texts of ``docs`` (doc_id, text; other columns are ignored).
 
         Returns a row for each document and licence found in it: doc_id, license, containment (the largest
         share of a notice found in one place) and first_word (the first place where a window retrieved it).
+        A notice that names a version only matches that version. SPDX-License-Identifier tags count for any licence.
         NULL, empty and short texts have none; rows that repeat a doc_id count together.
         """
         index = self.index(docs.sparkSession, notices)
@@ -104,6 +146,9 @@ class LicenseScan:
             hits.join(F.broadcast(index), "key")
             .withColumn("containment", share)
             .where(F.col("containment") >= self.min_containment)
+            .where(F.size(F.array_except("versions", "around")) == 0)
+            .select("doc_id", "license", "containment", "at")
+            .union(self._tags(docs))
             .groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("at").alias("first_word"))
         )

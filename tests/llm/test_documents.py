@@ -190,6 +190,32 @@ def test_licenses(spark):
     assert LicenseScan().scan(docs, {}).count() == 0
 
 
+def test_licenses_that_share_most_words(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the conditions are met: "
+    bsd += "2. Redistributions in binary form must reproduce the above notice in the documentation and/or other materials provided with the distribution. "
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    third += "derived from this software without specific prior written permission. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    gnu = "modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        bsd + end: {"BSD-2-Clause"},
+        bsd + third + end: {"BSD-3-Clause"},
+        "licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        gnu.format("", 2): {"GPL-2.0"},
+        gnu.format("", 3): {"GPL-3.0"},
+        gnu.format("Lesser ", "2.1"): {"LGPL-2.1"},
+        gnu.format("Affero ", 3): {"AGPL-3.0"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Zlib\nimport os": {"GPL-2.0", "Zlib"},
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+    }
+    found = defaultdict(set)
+    for r in LicenseScan().scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
