@@ -1,13 +1,12 @@
 """Removal of word passages that repeat anywhere in a corpus.
 
-Relative Lempel-Ziv parsing, spread over Spark:
+Blocks that occur elsewhere narrow the search, and exact counts of whole windows decide:
 
 1. **Index.** Reference blocks of ``block_words`` words are chosen by their content (the
    smallest hash in each window), so equal passages hold equal blocks wherever they
    stand. Counting block hashes tells which blocks occur elsewhere.
-2. **Factors.** Every document is parsed against that index: as long as the blocks that
-   follow one another are known from elsewhere, the factor grows. Factors shorter than
-   a window are dropped.
+2. **Factors.** Every window of a document whose block is known from elsewhere is a
+   candidate; neighbouring ones form a factor.
 3. **Boundaries.** A block may be known although the words around it are not, mostly
    where a factor begins or ends. The windows of all factors are counted, and those that
    occur once are cut off again.
