@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 #: The tokeniser's split pattern, of which the rank-based encoder needs a copy.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space so long that the split pattern's look-ahead could exhaust the rank-based encoder's stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -51,6 +55,7 @@ class ByteTokenizer:
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in self.special}
+        self.tokens = {i: token for token, i in ranks.items()}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @classmethod
@@ -60,10 +65,24 @@ class ByteTokenizer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def plain_ids(self, text: str) -> list[int]:
+        """Ids of a text in which the strings of special tokens are ordinary text.
+
+        The split pattern takes a run of white space as one part, but for its last sign if more text
+        follows, so a long run can be encoded by itself.
+        """
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            cut = run.end() - (run.end() < len(text))
+            ids += self.fast.encode_ordinary(text[at : run.start()])
+            ids += self.full.encode(text[run.start() : cut], add_special_tokens=False).ids
+            at = cut
+        return ids + self.fast.encode_ordinary(text[at:]) if at else self.fast.encode_ordinary(text)
+
     def ids(self, text: str) -> np.ndarray:
         if any(token in text for token in self.special):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(self.fast.encode_ordinary(text), "<u4")
+        return np.array(self.plain_ids(text), "<u4")
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int, end_id: int) -> DataFrame:
