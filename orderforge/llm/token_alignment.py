@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderforge.llm.packing import ByteTokenizer
 
 #: Tokens that are aligned at once.
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 250_000
 
 TOKENS = "block int, doc_id long, a_ids binary, b_ids binary"
 PAIRS = "block int, a_id int, b_id int, links long"
@@ -141,7 +141,7 @@ class TokenAlignment:
 
     byte_bpe: str
     piece_bpe: str
-    block_bytes: int = 32_000_000
+    block_bytes: int = 16_000_000
 
     def _tokens(self, docs: DataFrame) -> DataFrame:
         """Ids of both tokenisers; none where they do not give the text back."""

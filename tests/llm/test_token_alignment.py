@@ -58,7 +58,7 @@ def plain(texts, paths):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [32_000_000, 200])
+@pytest.mark.parametrize("block_bytes", [16_000_000, 200])
 def test_equals_comparing_all_tokens(spark, paths, block_bytes):
     docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_a string")
     got = TokenAlignment(*paths, block_bytes=block_bytes).align(docs).orderBy("doc_id").collect()
