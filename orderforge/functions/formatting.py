@@ -47,7 +47,7 @@ def long_date(d: Column) -> Column:
 def last_digits_number(ref: Column, digits: int = 10) -> Column:
     """The last ``digits`` characters of a reference as a number, NULL unless all digits."""
     tail = F.right(ref, F.lit(digits))
-    return F.when(tail.rlike("^[0-9]+$"), tail.try_cast("bigint"))
+    return F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("bigint"))
 
 
 def invoice_label(inv_reference: Column, inv_ref_pay: Column) -> Column:

@@ -7,6 +7,8 @@ non-empty yet fails to convert, so rejects can be counted and filtered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,19 +64,24 @@ def clean_amounts(staging: DataFrame, columns: list[str] = AMOUNT_COLUMNS) -> Da
     )
 
 
-def with_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
-    """Add ``<col>_parsed`` and ``<col>_ok`` for each date column."""
+def with_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS, formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``<col>_parsed`` and ``<col>_ok`` for each date column.
+
+    Dates that the two standard formats reject are read with the further ``formats``, tried in order; they stay flagged.
+    """
     for c in columns:
         df = df.withColumn(f"__{c}_trim", F.trim(F.col(c)))
     for c in columns:
         parsed, ok = C.date_from_trimmed(F.col(f"__{c}_trim"))
+        if formats:
+            parsed = F.coalesce(parsed, *[C.date_in_format(F.col(c), f) for f in formats])
         df = df.withColumn(f"{c}_parsed", parsed).withColumn(f"{c}_ok", ok)
     return df.drop(*[f"__{c}_trim" for c in columns])
 
 
-def clean_dates(staging: DataFrame, columns: list[str] = DATE_COLUMNS) -> DataFrame:
-    """Parse the date columns from ``DD-MON-YYYY`` or ``DD-MM-YYYY``, flagging the rest."""
-    out = with_dates(staging.select("order_ref", "batch_id", *columns), columns)
+def clean_dates(staging: DataFrame, columns: list[str] = DATE_COLUMNS, formats: Sequence[str] = ()) -> DataFrame:
+    """Parse the date columns from ``DD-MON-YYYY`` or ``DD-MM-YYYY``, flagging the rest; see ``with_dates`` for ``formats``."""
+    out = with_dates(staging.select("order_ref", "batch_id", *columns), columns, formats)
     return out.select(
         "order_ref", "batch_id", *[x for c in columns for x in (c, f"{c}_parsed", f"{c}_ok")]
     )
@@ -139,6 +146,7 @@ def split_contacts(suppliers: DataFrame, repeat_fourth_digit: bool = True) -> Da
     )
 
 
-def typed_staging(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
-    """Every extract row with its classification and all converted values."""
-    return with_invoice_parts(with_dates(with_amounts(with_record_type(staging, ref_width))), ref_width)
+def typed_staging(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Every extract row with its classification and all converted values; see ``with_dates`` for ``date_formats``."""
+    rows = with_amounts(with_record_type(staging, ref_width))
+    return with_invoice_parts(with_dates(rows, formats=date_formats), ref_width)

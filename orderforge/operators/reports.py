@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
@@ -180,7 +180,8 @@ def order_invoice_summary(
     )
 
 
-def _orders_by_total(t: Tables) -> tuple[DataFrame, list]:
+def _orders_by_total(t: Tables, *shown: Column) -> tuple[DataFrame, list[Column]]:
+    """Orders with their suppliers, and how to sort them by total; ties go by reference, supplier and the columns shown."""
     sup = t.suppliers.select("supplier_id", "supplier_name")
     joined = t.orders.join(sup, "supplier_id").select(
         "order_ref", "supplier_id", "order_date", "total_amount", "ord_status", "supplier_name"
@@ -189,9 +190,7 @@ def _orders_by_total(t: Tables) -> tuple[DataFrame, list]:
         F.col("total_amount").desc_nulls_first(),
         F.col("order_ref").asc_nulls_first(),
         F.col("supplier_id").asc_nulls_first(),
-        Fm.long_date(F.col("order_date")).asc_nulls_first(),
-        F.upper("supplier_name").asc_nulls_first(),
-        F.col("ord_status").asc_nulls_first(),
+        *[c.asc_nulls_first() for c in shown],
     ]
     return joined, order
 
@@ -201,7 +200,7 @@ def top_orders_by_total(t: Tables, k: int = 10) -> DataFrame:
 
     Planned as a per-partition top-k and one merge of k rows per partition.
     """
-    joined, order = _orders_by_total(t)
+    joined, order = _orders_by_total(t, F.upper("supplier_name"), F.col("ord_status"))
     top = joined.orderBy(*order).limit(k)
     pos = F.row_number().over(Window.orderBy(*order))
     return top.select(
@@ -220,7 +219,7 @@ def nth_highest_order(t: Tables, n: int = 3) -> DataFrame:
     the top n per partition; the label lookup is restricted to the one chosen
     order before aggregating.
     """
-    joined, order = _orders_by_total(t)
+    joined, order = _orders_by_total(t, Fm.long_date(F.col("order_date")), F.upper("supplier_name"), F.col("ord_status"))
     if n < 1:
         return _nth_schema(t)
     chosen = joined.orderBy(*order).offset(n - 1).limit(1)

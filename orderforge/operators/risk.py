@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderforge.operators.reports import embedded_order
@@ -73,6 +73,18 @@ def order_features(t: Tables, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
     )
 
 
+def _is_open() -> Column:
+    return ~F.coalesce(F.upper(F.trim("ord_status")).isin(CLOSED_STATES), F.lit(False))
+
+
+def _unscored(feats: DataFrame) -> DataFrame:
+    """Orders without a score, where none has a date to learn from."""
+    return feats.select(
+        "order_ref", "ord_status", _is_open().alias("is_open"), F.lit(False).alias("in_training"), (F.col("label") > 0).alias("pending"),
+        F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("follow_up"), F.lit(None).cast("double").alias("held_out_auc"),
+    )
+
+
 def follow_up_risk_model(t: Tables, ref_width: int = DEFAULT_REF_WIDTH, train_share: float = 0.8) -> DataFrame:
     """Score every order with the probability of a pending invoice.
 
@@ -81,7 +93,10 @@ def follow_up_risk_model(t: Tables, ref_width: int = DEFAULT_REF_WIDTH, train_sh
     curve on the orders after the cut-off date.
     """
     feats = order_features(t, ref_width).withColumn("day", F.datediff("order_date", F.lit("1970-01-01"))).checkpoint()
-    cutoff = feats.approxQuantile("day", [train_share], 0.001)[0]
+    cutoffs = feats.approxQuantile("day", [train_share], 0.001)
+    if not cutoffs:
+        return _unscored(feats)
+    cutoff = cutoffs[0]
     train = feats.where(F.col("day") <= cutoff)
     model = Pipeline(
         stages=[
@@ -96,7 +111,7 @@ def follow_up_risk_model(t: Tables, ref_width: int = DEFAULT_REF_WIDTH, train_sh
     return scored.select(
         "order_ref",
         "ord_status",
-        (~F.coalesce(F.upper(F.trim("ord_status")).isin(CLOSED_STATES), F.lit(False))).alias("is_open"),
+        _is_open().alias("is_open"),
         F.coalesce(F.col("day") <= cutoff, F.lit(False)).alias("in_training"),
         (F.col("label") > 0).alias("pending"),
         "score",

@@ -8,6 +8,8 @@ classification, converted values and whether the migration keeps it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +45,13 @@ def built_order_refs(staging: DataFrame) -> DataFrame:
 
 
 def annotate(
-    staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, published_orders: DataFrame | None = None
+    staging: DataFrame,
+    ref_width: int = DEFAULT_REF_WIDTH,
+    published_orders: DataFrame | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Every extract row, typed, with flags for what the migration keeps and rejects."""
-    return annotate_typed(typed_staging(staging, ref_width), published_orders)
+    return annotate_typed(typed_staging(staging, ref_width, date_formats), published_orders)
 
 
 def annotate_typed(typed: DataFrame, published_orders: DataFrame | None = None) -> DataFrame:
@@ -183,13 +188,14 @@ def staging_duplicate_rows(raw_staging: DataFrame) -> DataFrame:
     )
 
 
-def orphan_lines(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
-    """Line rows that no built order carries; the migration drops them."""
+def orphan_lines(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH, keep: list[str] | None = None) -> DataFrame:
+    """Line rows that no built order carries; the migration drops them. ``keep`` names further columns to return."""
+    keep = keep or []
     lines = staging.where(F.col("order_line_amount").isNotNull()).select(
-        "order_ref", C.order_key(F.col("order_ref"), ref_width).alias("order_key"), "batch_id", "invoice_reference"
+        "order_ref", C.order_key(F.col("order_ref"), ref_width).alias("order_key"), "batch_id", "invoice_reference", *keep
     )
     return lines.join(built_order_refs(staging), "order_key", "left_anti").select(
-        "order_ref", "order_key", "batch_id", "invoice_reference"
+        "order_ref", "order_key", "batch_id", "invoice_reference", *keep
     )
 
 
@@ -269,3 +275,27 @@ __all__ = [
     "supplier_name_conflicts",
     "write_quarantine_folder",
 ]
+
+
+def date_format_counts(annotated: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """How the dates of the orders and invoices that an annotated extract gives were read.
+
+    Returns for each table and format its rows, and their first and last date. Dates in a standard format count as
+    ``standard``, rows without one as ``none``, and those that no format fits as ``unreadable``.
+    """
+    tuples = supplier_tuples(annotated).groupBy("supplier_name").agg(F.count(F.lit(1)).alias("n"))
+    sources = [
+        ("orders", "order_date", annotated.where("kept_header").join(tuples, "supplier_name")),  # an order for each tuple
+        ("invoices", "invoice_date", annotated.where("kept_invoice").withColumn("n", F.lit(1))),
+    ]
+    spark, counts = annotated.sparkSession, []
+    for table, column, rows in sources:
+        parsed, ok = F.col(f"{column}_parsed"), F.col(f"{column}_ok")
+        further = [F.when(C.date_in_format(F.col(column), f).isNotNull(), f) for f in formats]
+        used = F.when(ok, F.when(parsed.isNotNull(), "standard").otherwise("none")).otherwise(F.coalesce(*further, F.lit("unreadable")))
+        counts.append(rows.select(F.lit(table).alias("table_name"), used.alias("format"), "n", parsed.alias("date")))
+    found = counts[0].union(counts[1]).groupBy("table_name", "format")
+    found = found.agg(F.sum("n").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    wanted = [(table, f) for table, _, _ in sources for f in ["standard", *formats, "unreadable", "none"]]
+    rows = spark.createDataFrame(wanted, "table_name string, format string").join(found, ["table_name", "format"], "left")
+    return rows.withColumn("row_count", F.coalesce("row_count", F.lit(0)))

@@ -13,9 +13,25 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderforge.operators import approx, billing, checks, cleanse, entities, load_diff, normalize, reports, risk, validate
+from orderforge.operators import (
+    approx,
+    billing,
+    checks,
+    cleanse,
+    entities,
+    keys,
+    load_diff,
+    mistyped,
+    normalize,
+    outliers,
+    reports,
+    risk,
+    spending,
+    supplier_history as versions,
+    validate,
+)
 from orderforge.plans.incremental import incremental_migrate_by_batch as _incremental
-from orderforge.plans.migrate import INTEGRITY_REPORT, current_load, current_load_dir, migrate
+from orderforge.plans.migrate import DATE_FORMATS, INTEGRITY_REPORT, current_load, current_load_dir, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
 from orderforge.sources.published import read_published
@@ -136,6 +152,13 @@ def migrate_with_integrity_report(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(f"{load_dir}/{INTEGRITY_REPORT}")
 
 
+def migrate_with_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the extract with further date formats and return how the dates of the new tables were read."""
+    staging, out = _staging(spark, data_dir), f"{work_dir(spark)}/with_date_formats"
+    migrate(staging, out, load_stamp(staging), LOAD_USER, W, "quarantine", FURTHER_DATE_FORMATS)
+    return spark.read.parquet(f"{current_load_dir(spark, out)}/{DATE_FORMATS}")
+
+
 def _migrated_tables(spark: SparkSession, data_dir: str):
     out = f"{work_dir(spark)}/with_quarantine"
     staging = _staging(spark, data_dir)
@@ -317,6 +340,42 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.late_lines(_staging(spark, data_dir), W)
 
 
+def match_mistyped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mistyped.match_mistyped_lines(_staging(spark, data_dir), W)
+
+
+def unusual_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.unusual_line_amounts(_staging(spark, data_dir))
+
+
+def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each order with its supplier as known when it landed; return the versions of all suppliers."""
+    staging = _staging(spark, data_dir)
+    versions.orders_with_supplier_version(staging).write.mode("overwrite").parquet(f"{work_dir(spark)}/orders_with_supplier_version")
+    return versions.supplier_history(staging)
+
+
+def supplier_busiest_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.supplier_busiest_days(read_published(spark, data_dir).orders, 30)
+
+
+def supplier_spend_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.supplier_spend_levels(read_published(spark, data_dir).orders)
+
+
+def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keys.discover_keys(read_published(spark, data_dir))
+
+
+def distinct_orders_last_7_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each batch's orders; estimate from these the distinct orders of every seven batches in a row."""
+    path = f"{work_dir(spark)}/order_sketches"
+    approx.order_sketches(_staging(spark, data_dir), W).write.mode("overwrite").parquet(path)
+    sketches = spark.read.parquet(path)
+    ranges = sketches.select((F.col("batch_id") - 6).alias("first_batch"), F.col("batch_id").alias("last_batch"))
+    return approx.distinct_orders_in_ranges(sketches, ranges)
+
+
 def supplier_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = _staging(spark, data_dir)
     suppliers = normalize.build_suppliers(staging, load_stamp(staging), LOAD_USER)

@@ -17,18 +17,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderforge.operators import normalize as N
 from orderforge.operators.checks import integrity_report
-from orderforge.operators.validate import annotate, reject_entries
+from orderforge.operators.validate import annotate, date_format_counts, reject_entries
 from orderforge.plans import storage
 from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS, limits_for_width
 from orderforge.sources.published import Tables, read_load
 
-INTEGRITY_REPORT = "integrity_report"
+INTEGRITY_REPORT, DATE_FORMATS = "integrity_report", "date_formats"
 TABLE_ORDER = ["suppliers", "orders", "order_lines", "invoices"]
 
 
@@ -61,6 +62,7 @@ def annotate_once(
     work_dir: str,
     ref_width: int = DEFAULT_REF_WIDTH,
     published_orders: DataFrame | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Parse and classify the extract once and keep the result as a work table.
 
@@ -69,7 +71,7 @@ def annotate_once(
     once per extract row and the lineage back to the raw scan is cut.
     """
     path = f"{work_dir}/typed_extract"
-    annotate(staging, ref_width, published_orders).write.mode("overwrite").parquet(path)
+    annotate(staging, ref_width, published_orders, date_formats).write.mode("overwrite").parquet(path)
     return staging.sparkSession.read.parquet(path)
 
 
@@ -117,9 +119,13 @@ def migrate(
     load_user: str = "migration",
     ref_width: int = DEFAULT_REF_WIDTH,
     policy: str = "strict",
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the published load under ``out_dir`` with a migration of ``staging``.
 
+    Dates in neither of the two standard formats load as NULL, unless one of ``date_formats`` fits. Such a load also
+    holds ``date_formats``, a table of how its dates were read.
+
     Returns (table_name, row_count) for the four tables, ``orphan_lines`` and,
     under the quarantine policy, ``quarantine``.
     """
@@ -133,7 +139,7 @@ def migrate(
         counts = fatal_reject_counts(annotate(staging, ref_width))
         if any(counts.values()):
             raise RejectedValues(counts)
-    annotated = annotate_once(staging, work_dir, ref_width)
+    annotated = annotate_once(staging, work_dir, ref_width, date_formats=date_formats)
     tables, orphans = build_tables(annotated, work_dir, load_ts, load_user, ref_width)
     for name in TABLE_ORDER:
         tables[name].write.mode("overwrite").parquet(f"{load_dir}/{name}")
@@ -144,6 +150,8 @@ def migrate(
             "overwrite"
         ).parquet(f"{load_dir}/quarantine")
         extra.append(("quarantine", spark.read.parquet(f"{load_dir}/quarantine").count()))
+    if date_formats:
+        date_format_counts(annotated, date_formats).coalesce(1).write.parquet(f"{load_dir}/{DATE_FORMATS}")
     storage.remove_own(spark, work_dir)
     write_integrity_report(spark, load_dir, ref_width)
     written = read_load(spark, load_dir)

@@ -327,4 +327,55 @@ ORACLE: dict[str, str] = {
         FROM stg l JOIN h ON h.order_key = left(l.order_ref, 12)
         WHERE l.order_line_amount IS NOT NULL AND l.batch_id <> h.header_batch
     """,
+    "match_mistyped_lines": f"""
+        WITH stg AS ({_STAGING}), refs AS ({_BUILT_REFS}),
+             heads AS (SELECT DISTINCT supplier_name, order_ref ref FROM stg
+                       WHERE order_line_amount IS NULL AND length(order_ref) = 12),
+             orphans AS (SELECT order_ref, batch_id, supplier_name, regexp_replace(order_ref, '-[^-]*$', '') typed_key FROM stg
+                         WHERE order_line_amount IS NOT NULL AND left(order_ref, 12) NOT IN (SELECT order_key FROM refs)),
+             found AS (SELECT o.supplier_name, o.typed_key, count(*) n, min(ref) ref
+                       FROM (SELECT DISTINCT supplier_name, typed_key FROM orphans) o
+                       JOIN heads h ON h.supplier_name = o.supplier_name AND damerau_levenshtein(ref, typed_key) = 1
+                       GROUP BY ALL)
+        SELECT o.order_ref, o.batch_id, o.typed_key, coalesce(n, 0) candidates, CASE WHEN n = 1 THEN ref END matched_order
+        FROM orphans o LEFT JOIN found f ON f.supplier_name = o.supplier_name AND f.typed_key = o.typed_key
+    """,
+    "supplier_history": f"""
+        WITH stg AS ({_STAGING}),
+             r AS (SELECT supplier_name, batch_id, supp_contact_name contact_name, supp_address address,
+                          translate(upper(supp_contact_number), 'OSI .', '051') contact_number, supp_email email,
+                          order_line_amount IS NULL header
+                   FROM stg WHERE supplier_name IS NOT NULL),
+             c AS (SELECT supplier_name, batch_id, contact_name, address, contact_number, email, count(*) n FROM r GROUP BY ALL),
+             held AS (SELECT * FROM c QUALIFY 1 = row_number() OVER (PARTITION BY supplier_name, batch_id ORDER BY n DESC,
+                          contact_name NULLS FIRST, address NULLS FIRST, contact_number NULLS FIRST, email NULLS FIRST)),
+             marked AS (SELECT *, coalesce(row(contact_name, address, contact_number, email) IS DISTINCT FROM
+                          lag(row(contact_name, address, contact_number, email)) OVER w, true) OR lag(batch_id) OVER w IS NULL begins
+                        FROM held WINDOW w AS (PARTITION BY supplier_name ORDER BY batch_id)),
+             v AS (SELECT supplier_name, batch_id valid_from,
+                          lead(batch_id) OVER (PARTITION BY supplier_name ORDER BY batch_id) - 1 valid_to,
+                          contact_name, address, contact_number, email FROM marked WHERE begins)
+        SELECT v.*, (SELECT count(*) FROM r WHERE header AND r.supplier_name = v.supplier_name AND r.batch_id >= valid_from
+                     AND (valid_to IS NULL OR r.batch_id <= valid_to)) orders
+        FROM v
+    """,
+    "supplier_busiest_30_days": """
+        WITH o AS (SELECT supplier_id, order_date, coalesce(total_amount, 0) total FROM po_orders WHERE order_date IS NOT NULL),
+             p AS (SELECT d.supplier_id, d.order_date first_day, count(*) orders, CAST(sum(total) AS BIGINT) order_total
+                   FROM (SELECT DISTINCT supplier_id, order_date FROM o) d
+                   JOIN o ON o.supplier_id = d.supplier_id AND o.order_date BETWEEN d.order_date AND d.order_date + 29
+                   GROUP BY ALL)
+        SELECT supplier_id, first_day, first_day + 29 last_day, orders, order_total FROM p
+        QUALIFY 1 = row_number() OVER (PARTITION BY supplier_id ORDER BY order_total DESC, first_day)
+    """,
+    "supplier_spend_levels": """
+        WITH o AS (SELECT supplier_id, year(order_date) AS year, quarter(order_date) AS quarter, month(order_date) AS month,
+                          total_amount FROM po_orders)
+        SELECT concat_ws(',', CASE WHEN grouping(supplier_id) = 0 THEN 'supplier' END, CASE WHEN grouping(year) = 0 THEN 'year' END,
+                         CASE WHEN grouping(quarter) = 0 THEN 'quarter' END, CASE WHEN grouping(month) = 0 THEN 'month' END) AS level,
+               supplier_id, year, quarter, month, count(*) orders, CAST(sum(total_amount) AS BIGINT) order_total
+        FROM o
+        GROUP BY GROUPING SETS ((supplier_id, year, quarter, month), (supplier_id, year, quarter), (supplier_id, year), (supplier_id),
+                                (year, quarter, month), (year, quarter), (year), ())
+    """,
 }

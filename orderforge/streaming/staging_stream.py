@@ -24,14 +24,14 @@ from orderforge.schemas import DEFAULT_REF_WIDTH, STAGING_SCHEMA
 from orderforge.sources.staging import blank_to_null
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
-    """The landing folder as a stream of raw extract rows, '' read as NULL."""
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int, blank: bool = True) -> DataFrame:
+    """The landing folder as a stream of raw extract rows; with ``blank``, '' is read as NULL."""
     raw = (
         spark.readStream.schema(STAGING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
-    return blank_to_null(raw)
+    return blank_to_null(raw) if blank else raw
 
 
 def run_stream(
@@ -41,10 +41,11 @@ def run_stream(
     handle: Callable[[DataFrame, int], None],
     files_per_trigger: int = 1,
     timeout_s: float | None = None,
+    blank: bool = True,
 ) -> None:
     """Process every landed file once, then stop (an available-now trigger)."""
     query = (
-        landed_stream(spark, landing_dir, files_per_trigger)
+        landed_stream(spark, landing_dir, files_per_trigger, blank)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
