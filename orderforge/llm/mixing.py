@@ -169,7 +169,7 @@ class Mixing:
             "__id", F.col("__share.size").alias("__size"), F.col("__share.taken").alias("__taken")
         )
         left = F.least("__size", F.col("__taken") - F.col("__reading") * F.col("__size"))
-        start = F.array_join(F.slice(F.split(F.ltrim("text"), SPACE), 1, F.col("__left").cast("int")), " ")
+        start = F.array_join(F.slice(F.split(F.regexp_replace("text", f"^{SPACE}", ""), SPACE), 1, F.col("__left").cast("int")), " ")
         mixed = (
             docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
             .withColumn("__reading", F.explode(F.sequence(F.lit(0), F.ceil(F.col("__taken") / F.col("__size")).cast("int") - 1)))

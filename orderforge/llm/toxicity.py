@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderforge.llm.textblocks import TextChunk, mix, packed, span_hashes, text_chunks
 
@@ -108,31 +109,31 @@ class ToxicityModel:
                 lists = packed(values.ravel(), np.full(len(values), values.shape[1]))
                 yield pa.RecordBatch.from_arrays([*chunk.batch.columns[:-1], lists], [*keep, "__rates"])
 
-        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "__rates array<double>"])
+        schema = T.StructType([*kept.schema, T.StructField("__rates", T.ArrayType(T.DoubleType()))])
         rated = docs.select(*keep, F.col("text").alias("__text")).mapInArrow(rates, schema)
         return rated.select(*keep, array_to_vector("__rates").alias("features"))
 
-    def score(self, docs: DataFrame, keep: list[str]) -> DataFrame:
-        """The given columns of ``docs`` and ``score``, the probability that the text is toxic.
+    def score(self, docs: DataFrame, keep: list[str], name: str = "score") -> DataFrame:
+        """The given columns of ``docs``, whatever their names, and as ``name`` the probability that the text is toxic.
 
-        One row for each row of ``docs``. NULL, empty and blank texts get a score as well,
-        that of a text without any sign of toxicity.
+        One row for each row of ``docs``, repeated ones included. NULL, empty and blank texts get a score as
+        well, that of a text without any sign of toxicity.
         """
         if self.trees is None:
-            return docs.select(*keep, F.lit(self.share).alias("score"))
-        raw = self.trees.transform(self.features(docs, keep)).select(*keep, vector_to_array("probability")[1].alias("raw"))
+            return docs.select(*keep, F.lit(self.share).alias(name))
+        # The models add columns of their own, so those of the documents go with them as one.
+        rows = docs.select(F.struct(*keep).alias("__row"), "text")
+        raw = self.trees.transform(self.features(rows, ["__row"])).select("__row", vector_to_array("probability")[1].alias("raw"))
         score = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-        return self.calibration.transform(raw).select(*keep, score.alias("score"))
+        return self.calibration.transform(raw).select("__row.*", score.alias(name))
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Settings: the labelled documents used at most, how far beyond chance (in nats) a
-    lexicon term must be, and the lexicon's size at most."""
+    """Settings: the labelled documents used at most, and how far beyond chance (in nats) a lexicon term must be."""
 
     max_labelled: int = 12_000
     min_evidence: float = 10.0
-    max_terms: int = 20_000
 
     def _lexicon(self, labelled: DataFrame) -> np.ndarray:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +161,6 @@ class ToxicityTraining:
             .withColumn("clean", F.when(F.col("p") < 1, (1 - F.col("p")) * F.log((1 - F.col("p")) / (1 - share))).otherwise(0.0))
             .withColumn("evidence", F.col("docs") * (F.col("p") * F.log(F.col("p") / share) + F.col("clean")))
             .where(F.col("evidence") >= self.min_evidence)
-            .orderBy(F.desc("evidence"), "term")
-            .limit(self.max_terms)
         )
         terms = np.array([r.term for r in found.select("term").collect()], np.int64).view(np.uint64)
         return np.unique(np.concatenate([terms, _word_keys(INSULTS)]))
