@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below the limit; learns from the labels beside the documents."""
     model = ToxicityTraining().fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = docs.columns
-    return model.score(docs, rows).where(F.col("score") < MAX_TOXICITY).select(*rows)
+    return model.score(docs, rows, "__toxicity").where(F.col("__toxicity") < MAX_TOXICITY).select(*rows)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
