@@ -18,6 +18,7 @@ from orderforge.operators import (
     billing,
     checks,
     cleanse,
+    double_payments,
     entities,
     keys,
     load_diff,
@@ -27,11 +28,11 @@ from orderforge.operators import (
     reports,
     risk,
     spending,
-    supplier_history as versions,
     validate,
 )
+from orderforge.operators import supplier_history as versions
 from orderforge.plans.incremental import incremental_migrate_by_batch as _incremental
-from orderforge.plans.migrate import DATE_FORMATS, INTEGRITY_REPORT, current_load, current_load_dir, migrate
+from orderforge.plans.migrate import CONTROL_TOTALS, DATE_FORMATS, INTEGRITY_REPORT, current_load, current_load_dir, migrate
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.session import work_dir
 from orderforge.sources.published import read_published
@@ -159,6 +160,13 @@ def migrate_with_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{current_load_dir(spark, out)}/{DATE_FORMATS}")
 
 
+def migrate_with_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the extract and return the control totals written beside the new tables."""
+    staging, out = _staging(spark, data_dir), f"{work_dir(spark)}/with_control_totals"
+    migrate(staging, out, load_stamp(staging), LOAD_USER, W, "quarantine", control=True)
+    return spark.read.parquet(f"{current_load_dir(spark, out)}/{CONTROL_TOTALS}")
+
+
 def _migrated_tables(spark: SparkSession, data_dir: str):
     out = f"{work_dir(spark)}/with_quarantine"
     staging = _staging(spark, data_dir)
@@ -363,6 +371,10 @@ def supplier_spend_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.supplier_spend_levels(read_published(spark, data_dir).orders)
 
 
+def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_payments.suspected_double_payments(read_published(spark, data_dir), 30, W)
+
+
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.discover_keys(read_published(spark, data_dir))
 

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from orderforge.operators import normalize as N
 from orderforge.operators.checks import integrity_report
+from orderforge.operators.control_totals import control_totals
 from orderforge.operators.validate import annotate, date_format_counts, reject_entries
 from orderforge.plans import storage
 from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS, limits_for_width
 from orderforge.sources.published import Tables, read_load
 
-INTEGRITY_REPORT, DATE_FORMATS = "integrity_report", "date_formats"
+INTEGRITY_REPORT, DATE_FORMATS, CONTROL_TOTALS = "integrity_report", "date_formats", "control_totals"
 TABLE_ORDER = ["suppliers", "orders", "order_lines", "invoices"]
 
 
@@ -120,11 +121,13 @@ def migrate(
     ref_width: int = DEFAULT_REF_WIDTH,
     policy: str = "strict",
     date_formats: Sequence[str] = (),
+    control: bool = False,
 ) -> DataFrame:
     """Replace the published load under ``out_dir`` with a migration of ``staging``.
 
     Dates in neither of the two standard formats load as NULL, unless one of ``date_formats`` fits. Such a load also
-    holds ``date_formats``, a table of how its dates were read.
+    holds ``date_formats``, a table of how its dates were read. With ``control`` it holds ``control_totals``, which compare
+    the money in the tables with that in the extract.
 
     Returns (table_name, row_count) for the four tables, ``orphan_lines`` and,
     under the quarantine policy, ``quarantine``.
@@ -152,6 +155,8 @@ def migrate(
         extra.append(("quarantine", spark.read.parquet(f"{load_dir}/quarantine").count()))
     if date_formats:
         date_format_counts(annotated, date_formats).coalesce(1).write.parquet(f"{load_dir}/{DATE_FORMATS}")
+    if control:
+        control_totals(annotated, read_load(spark, load_dir)).coalesce(1).write.parquet(f"{load_dir}/{CONTROL_TOTALS}")
     storage.remove_own(spark, work_dir)
     write_integrity_report(spark, load_dir, ref_width)
     written = read_load(spark, load_dir)

@@ -1,9 +1,10 @@
 """Incremental state of a migration fed by landing extract batches.
 
-Per epoch the stream records, each in its own ``epoch=<id>`` folder:
+Per epoch the stream records, each in a folder of its own:
 
 * ``orders``: header rows that build an order (those with a supplier name),
-  with their parsed date and cleaned total;
+  with their parsed date and cleaned total, kept so that a step reads only the
+  earlier orders that its lines may belong to;
 * ``tuples``: the distinct supplier tuples of the epoch's rows;
 * ``released``: line rows whose order key has a built order by the end of the
   epoch. A line that lands before its header waits in ``waiting`` and is
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderforge.operators import cleanse, normalize
 from orderforge.plans import storage
+from orderforge.plans.keyed_rows import KeyedRows
 from orderforge.schemas import DEFAULT_REF_WIDTH
 from orderforge.sources.published import Tables
 from orderforge.streaming.staging_stream import epoch_path
@@ -40,8 +42,8 @@ LINE_COLUMNS = [
 TUPLE_COLUMNS = ["supplier_name", "supp_contact_name", "supp_address", "supp_contact_number", "supp_email"]
 
 
-def _epochs_upto(spark: SparkSession, root: str, epoch_id: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("epoch") <= epoch_id).drop("epoch")
+def _orders(state_dir: str) -> KeyedRows:
+    return KeyedRows(f"{state_dir}/orders", "order_ref")
 
 
 def apply_epoch(batch: DataFrame, epoch_id: int, state_dir: str, ref_width: int = DEFAULT_REF_WIDTH) -> None:
@@ -52,16 +54,10 @@ def apply_epoch(batch: DataFrame, epoch_id: int, state_dir: str, ref_width: int
         built = typed.where(F.col("order_line_amount").isNull() & F.col("supplier_name").isNotNull()).select(
             *ORDER_COLUMNS
         )
-        built.write.mode("overwrite").parquet(epoch_path(f"{state_dir}/orders", epoch_id))
+        _orders(state_dir).write(built, epoch_id)
         typed.select(*TUPLE_COLUMNS).distinct().write.mode("overwrite").parquet(
             epoch_path(f"{state_dir}/tuples", epoch_id)
         )
-        known = (
-            _epochs_upto(spark, f"{state_dir}/orders", epoch_id)
-            .select(F.col("order_ref").alias("order_key"))
-            .where(F.col("order_key").isNotNull())
-            .distinct()
-        )
         new_lines = typed.where(F.col("order_line_amount").isNotNull() & F.col("order_key").isNotNull()).select(
             *LINE_COLUMNS
         )
@@ -71,6 +67,9 @@ def apply_epoch(batch: DataFrame, epoch_id: int, state_dir: str, ref_width: int
         else:
             candidates = new_lines
         candidates = candidates.persist()
+        found = _orders(state_dir).lookup(candidates.select(F.col("order_key").alias("order_ref")), epoch_id)
+        found = built.limit(0) if found is None else found
+        known = found.select(F.col("order_ref").alias("order_key")).distinct()
         candidates.join(known, "order_key", "left_semi").write.mode("overwrite").parquet(
             epoch_path(f"{state_dir}/released", epoch_id)
         )
@@ -92,7 +91,7 @@ def state_tables(
     """The tables a migration of everything landed gives, read from the state."""
     tuples = spark.read.parquet(f"{state_dir}/tuples").drop("epoch")
     suppliers = normalize.build_suppliers(tuples, load_ts, load_user)
-    headers = spark.read.parquet(f"{state_dir}/orders").drop("epoch")
+    headers = _orders(state_dir).all(spark)
     orders = normalize.build_orders(headers, suppliers.select("supplier_name", "supplier_id"), load_ts, load_user)
     released = spark.read.parquet(f"{state_dir}/released").drop("epoch")
     lines = released.select(
