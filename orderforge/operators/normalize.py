@@ -156,29 +156,23 @@ def orphan_line_rows(staging: DataFrame, orders: DataFrame, ref_width: int = DEF
     return lines.join(refs, "order_key", "left_anti")
 
 
-def numbered_lines(
-    staging: DataFrame,
-    orders: DataFrame,
-    ref_width: int = DEFAULT_REF_WIDTH,
-) -> DataFrame:
-    """Kept lines with ord_line_seq per order and inv_seq per invoice base.
+def lines_in_order(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+    """Kept lines with ord_line_seq, their number in the order.
 
     Lines are numbered in binary order of the raw reference (so ``-10``
-    precedes ``-2``), ties broken on all extract columns, NULL first. Invoiced
-    lines are then numbered within their base by (order key, line sequence);
-    uninvoiced lines skip that window so they never pile up on a NULL key.
+    precedes ``-2``), ties broken on all extract columns, NULL first.
     """
-    lines = kept_lines(staging, orders, ref_width)
     line_order = [F.col(c).asc_nulls_first() for c in STAGING_TEXT_COLUMNS]
-    # The invoice numbering reads the numbered lines several times (hot-group
-    # detection, ordinary and hot branches, uninvoiced rows); a reliable
-    # checkpoint keeps the line numbering from being recomputed for each.
-    lines = dense_sequence(lines, ["order_key"], line_order, "ord_line_seq").checkpoint()
-    invoiced = lines.where(F.col("invoice_reference").isNotNull()).withColumn(
-        "inv_base", C.invoice_base(F.col("invoice_reference"), ref_width)
-    )
+    return dense_sequence(kept_lines(staging, orders, ref_width), ["order_key"], line_order, "ord_line_seq")
+
+
+def with_invoice_numbers(lines: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+    """Numbered lines with inv_base and inv_seq, their number in the invoice base by (order key, line sequence).
+
+    Lines without an invoice are not numbered, so they never pile up on a NULL key.
+    """
     invoiced = dense_sequence(
-        invoiced,
+        lines.where(F.col("invoice_reference").isNotNull()).withColumn("inv_base", C.invoice_base(F.col("invoice_reference"), ref_width)),
         ["inv_base"],
         [F.col("order_key").asc_nulls_first(), F.col("ord_line_seq").asc()],
         "inv_seq",
@@ -191,6 +185,11 @@ def numbered_lines(
     return invoiced.unionByName(uninvoiced)
 
 
+def numbered_lines(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
+    """Kept lines with ord_line_seq per order and inv_seq per invoice base."""
+    return with_invoice_numbers(lines_in_order(staging, orders, ref_width), ref_width)
+
+
 def order_lines_from(numbered: DataFrame, load_ts=None, load_user=None) -> DataFrame:
     """Project the order-line table from the numbered line frame."""
     return numbered.select(

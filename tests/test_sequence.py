@@ -34,3 +34,32 @@ def test_global_numbering_is_dense(spark):
     got = dense_sequence(df, [], [F.col("id").asc()], "seq", out_type="bigint", num_partitions=5)
     rows = sorted((r.id, r.seq) for r in got.collect())
     assert [s for _, s in rows] == list(range(1, len(rows) + 1))
+
+
+def test_groups_continue_over_batches_and_partitions(spark):
+    df = spark.createDataFrame([(g, None if v % 2 else "x", v, i) for g, v, i in _rows()], "g string, h string, v int, id string")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "37")
+    try:
+        got = dense_sequence(df, ["g", "h"], order, "seq", num_partitions=6).checkpoint()
+    finally:
+        spark.conf.set(size, before)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g", "h").orderBy(*order)))
+    assert got.count() == df.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_empty_frame_has_no_numbers(spark):
+    df = spark.createDataFrame([], "g string, id string")
+    for group in (["g"], []):
+        assert dense_sequence(df, group, [F.col("id").asc()], "seq").collect() == []
+
+
+def test_rows_are_shuffled_once(spark):
+    df = spark.createDataFrame(_rows(), "g string, v int, id string")
+    plan = dense_sequence(df, ["g"], [F.col("id").asc()], "seq", num_partitions=4)._jdf.queryExecution().executedPlan().toString()
+    # What is left to do after the rows are in place joins the small offsets only.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
