@@ -65,3 +65,18 @@ def test_class_names_that_tell_of_the_layout(spark):
     tags = ["article class='post comments-open'", "main class='no-sidebar'", "div class='content with-sidebar'", "article class=comments"]
     pages = [f"<body><{tag}>text {i}</{tag.split()[0]}><div class='main-nav'>menu</div><div class=sidebar>more</div></body>" for i, tag in enumerate(tags)]
     assert extracted(spark, pages) == [f"text {i}" for i in range(4)]
+
+
+def test_template_finds_the_text_without_telling_names(spark):
+    """Made-up pages whose menu and advert have no names and change from page to page."""
+    texts = [f"{'long story ' * 20}number {i}" for i in range(6)] + ["short"]
+    pages = [f"<body><div>menu {i}</div><div>buy {i * 7}</div><div><h1>Title {i}</h1><p>{t}</div><div>by {i}</div></body>" for i, t in enumerate(texts)]
+    assert extracted(spark, pages) == [f"Title {i} {t.strip()}" for i, t in enumerate(texts)]
+
+
+def test_template_tells_the_article_from_teasers(spark):
+    """Made-up pages with further articles that only tease; one page has a short article."""
+    teaser = "<div class=x2><article>Read {0} next</article></div>"
+    texts = ["many words " * 30 + str(i) for i in range(5)] + ["brief"]
+    pages = [f"<body><div class=x1><article>{t}</article></div>{teaser.format(i)}</body>" for i, t in enumerate(texts)]
+    assert extracted(spark, pages) == texts
