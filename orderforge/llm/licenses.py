@@ -135,7 +135,7 @@ class LicenseScan:
         def places(shingles: Column) -> Column:
             """Keys of the document's windows that the index knows, and the shingles around them."""
             found = [
-                F.when(F.arrays_overlap(values, known), F.filter(F.transform(values, _place(shingles, step, longest)), lambda p: F.array_contains(known, p.key)))
+                F.when(F.arrays_overlap(values, known), _bound(values, _places(shingles, known, step, longest)))
                 for values, step in [(shingles, 1), *((band, 2) for band in self._minima(shingles, 2))]
             ]
             return F.flatten(F.filter(F.array(*found), lambda places: places.isNotNull()))
@@ -163,13 +163,20 @@ def _minimum(shingles: Column, size: int, band: int) -> Callable[[Column], Colum
     return lambda at: F.array_min(F.transform(F.slice(shingles, at, size), lambda s: F.xxhash64(s, F.lit(band))))
 
 
-def _place(shingles: Column, step: int, reach: int) -> Callable[[Column, Column], Column]:
-    def place(key: Column, i: Column) -> Column:
-        at = i * step + 1
-        start = F.greatest(at - reach, F.lit(1))
-        return F.struct(key.alias("key"), at.alias("at"), F.slice(shingles, start, 2 * reach + 1).alias("around"))
+def _places(shingles: Column, known: Column, step: int, reach: int) -> Callable[[Column], Column]:
+    """Where known keys stand among those of a text's windows, with the shingles around; only these places are copied."""
 
-    return place
+    def places(values: Column) -> Column:
+        hits = F.array_compact(F.transform(values, lambda key, i: F.when(F.array_contains(known, key), i)))
+
+        def place(i: Column) -> Column:
+            at = i * step + 1
+            around = F.slice(shingles, F.greatest(at - reach, F.lit(1)), 2 * reach + 1)
+            return F.struct(F.element_at(values, i + 1).alias("key"), at.alias("at"), around.alias("around"))
+
+        return F.transform(hits, place)
+
+    return places
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

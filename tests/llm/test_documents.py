@@ -190,6 +190,12 @@ def test_licenses(spark):
     assert LicenseScan().scan(docs, {}).count() == 0
 
 
+def test_licenses_in_a_very_long_text(spark):
+    text = " ".join(f"w{i}" for i in range(400_000))
+    docs = spark.createDataFrame([(1, f"{text} Released under the MIT License. {text}"), (2, text)], "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in LicenseScan().scan(docs).collect()] == [(1, "MIT")]
+
+
 def test_licenses_that_share_most_words(spark):
     bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the conditions are met: "
     bsd += "2. Redistributions in binary form must reproduce the above notice in the documentation and/or other materials provided with the distribution. "
