@@ -14,6 +14,7 @@ from orderforge.operators.cleanse import recover_rejected_dates
 from orderforge.operators.entities import supplier_entity_clusters, supplier_master
 from orderforge.operators.normalize import build_suppliers
 from orderforge.operators.risk import follow_up_risk_model
+from orderforge.operators.validate import cross_order_invoices
 from orderforge.plans.migrate import INTEGRITY_REPORT, current_load_dir, migrate
 from orderforge.schemas import MONEY, STAGING_SCHEMA, TABLE_SCHEMAS
 from orderforge.sources.published import Tables
@@ -134,3 +135,17 @@ def test_undated_orders_are_scored_but_never_train(spark):
     assert not any(got[r].in_training for r in refs[:3])
     assert all(0 <= r.score <= 1 for r in got.values())
     assert [r for r in refs if got[r].is_open] == refs[::4]
+
+
+def test_lines_with_invoices_of_other_orders(spark):
+    refs = [
+        ("PO001", 1, "INV_PO001", 1), ("PO001", 2, "INV_PO002", 1), ("PO001", 3, "INV_po001", 1), ("PO001", 4, None, None),
+        ("PO002", 1, "INV_PO0", 2), ("PO002", 2, "INV_PO002 and more", 1), (None, 1, "INV_PO002", 3),
+    ]
+    names = ("order_ref", "ord_line_seq", "inv_reference", "inv_seq")
+    lines = table(spark, "order_lines", [dict(zip(names, r, strict=True)) for r in refs])
+    found = {(r.order_ref, r.ord_line_seq, r.inv_reference, r.inv_seq, r.named_order) for r in cross_order_invoices(lines, 5).collect()}
+    assert found == {
+        ("PO001", 2, "INV_PO002", 1, "PO002"), ("PO001", 3, "INV_po001", 1, "po001"), ("PO002", 1, "INV_PO0", 2, "PO0"),
+        (None, 1, "INV_PO002", 3, "PO002"),
+    }
