@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
 from orderforge.operators.cleanse import with_record_type
-from orderforge.operators.sequence import dense_sequence
+from orderforge.operators.sequence import dense_sequence, fits_a_task
 from orderforge.schemas import (
     DEFAULT_REF_WIDTH,
     STAGING_TEXT_COLUMNS,
@@ -163,7 +163,10 @@ def lines_in_order(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAU
     precedes ``-2``), ties broken on all extract columns, NULL first.
     """
     line_order = [F.col(c).asc_nulls_first() for c in STAGING_TEXT_COLUMNS]
-    return dense_sequence(kept_lines(staging, orders, ref_width), ["order_key"], line_order, "ord_line_seq")
+    lines = kept_lines(staging, orders, ref_width)
+    if fits_a_task(lines, "order_key"):
+        return lines.withColumn("ord_line_seq", F.row_number().over(Window.partitionBy("order_key").orderBy(*line_order)))
+    return dense_sequence(lines, ["order_key"], line_order, "ord_line_seq")
 
 
 def with_invoice_numbers(lines: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:
@@ -171,18 +174,14 @@ def with_invoice_numbers(lines: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -
 
     Lines without an invoice are not numbered, so they never pile up on a NULL key.
     """
-    invoiced = dense_sequence(
-        lines.where(F.col("invoice_reference").isNotNull()).withColumn("inv_base", C.invoice_base(F.col("invoice_reference"), ref_width)),
-        ["inv_base"],
-        [F.col("order_key").asc_nulls_first(), F.col("ord_line_seq").asc()],
-        "inv_seq",
-    )
-    uninvoiced = (
-        lines.where(F.col("invoice_reference").isNull())
-        .withColumn("inv_base", F.lit(None).cast("string"))
-        .withColumn("inv_seq", F.lit(None).cast("int"))
-    )
-    return invoiced.unionByName(uninvoiced)
+    lines = lines.withColumn("inv_base", C.invoice_base(F.col("invoice_reference"), ref_width))
+    by_line = [F.col("order_key").asc_nulls_first(), F.col("ord_line_seq").asc()]
+    has_base = F.col("inv_base").isNotNull()
+    if fits_a_task(lines, "inv_base"):
+        base = Window.partitionBy("inv_base", F.when(~has_base, F.col("order_key"))).orderBy(*by_line)
+        return lines.withColumn("inv_seq", F.when(has_base, F.row_number().over(base)))
+    invoiced = dense_sequence(lines.where(has_base), ["inv_base"], by_line, "inv_seq")
+    return invoiced.unionByName(lines.where(~has_base).withColumn("inv_seq", F.lit(None).cast("int")))
 
 
 def numbered_lines(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) -> DataFrame:

@@ -30,6 +30,14 @@ _LOCAL = "__seq_local"
 _GROUP = "__seq_group"
 #: Bits of a monotonically increasing id that count the rows of a partition.
 _ROW_BITS = 33
+#: The largest group that one task numbers on its own.
+ROWS_IN_A_TASK = 1_000_000
+
+
+def fits_a_task(df: DataFrame, group: str) -> bool:
+    """Whether each group of a column is so small that one task can sort it; a plain window then numbers the rows faster."""
+    largest = df.where(F.col(group).isNotNull()).groupBy(group).count().agg(F.max("count")).first()[0]
+    return (largest or 0) <= ROWS_IN_A_TASK
 
 
 def _opens_group(groups: pa.StructArray) -> np.ndarray:

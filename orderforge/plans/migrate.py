@@ -31,8 +31,11 @@ from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEM
 from orderforge.sources.published import Tables, read_load
 
 INTEGRITY_REPORT, DATE_FORMATS, CONTROL_TOTALS = "integrity_report", "date_formats", "control_totals"
-HEADER_TEXT = [
-    "supplier_name", "supp_contact_name", "supp_address", "supp_contact_number", "supp_email", "order_date", "order_total_amount",
+#: What the line and invoice tables take from a numbered line.
+LINE_COLUMNS = [
+    "order_key", "ord_line_seq", "line_id", "order_description", "order_status", "order_line_amount_num", "inv_base", "inv_seq",
+    "invoice_reference", "inv_ref_pay", "invoice_date_parsed", "invoice_status", "invoice_hold_reason", "invoice_amount_num",
+    "invoice_description",
 ]
 TABLE_ORDER = ["suppliers", "orders", "order_lines", "invoices"]
 
@@ -81,21 +84,22 @@ def annotate_once(
 
 def build_tables(
     annotated: DataFrame,
+    work_dir: str,
     load_ts: _dt.datetime,
     load_user: str,
     ref_width: int = DEFAULT_REF_WIDTH,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The four tables as frames, plus the orphan line rows, from the annotated extract.
 
-    The numbered line frame feeds both lines and invoices. Its numbering is checkpointed, so neither
-    table works it out again.
+    The numbered line frame feeds both lines and invoices. It is kept as a work table, so neither
+    table works the numbers out again.
     """
+    spark = annotated.sparkSession
     suppliers = N.build_suppliers(annotated, load_ts, load_user)
     supplier_names = suppliers.select("supplier_name", "supplier_id")
     orders = N.build_orders(annotated, supplier_names, load_ts, load_user)
-    # Suppliers and order headers have tables of their own; lines need not carry them to their invoice numbers.
-    lines = N.lines_in_order(annotated, orders, ref_width).drop(*HEADER_TEXT)
-    numbered = N.with_invoice_numbers(lines, ref_width)
+    N.numbered_lines(annotated, orders, ref_width).select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/numbered_lines")
+    numbered = spark.read.parquet(f"{work_dir}/numbered_lines")
     tables = {
         "suppliers": suppliers,
         "orders": orders,
@@ -143,7 +147,7 @@ def migrate(
         if any(counts.values()):
             raise RejectedValues(counts)
     annotated = annotate_once(staging, work_dir, ref_width, date_formats=date_formats)
-    tables, orphans = build_tables(annotated, load_ts, load_user, ref_width)
+    tables, orphans = build_tables(annotated, work_dir, load_ts, load_user, ref_width)
     for name in TABLE_ORDER:
         tables[name].write.mode("overwrite").parquet(f"{load_dir}/{name}")
     extra: list[tuple[str, int]] = [("orphan_lines", orphans.count())]

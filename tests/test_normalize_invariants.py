@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderforge.operators import checks, normalize, reports
+from orderforge.operators import checks, normalize, reports, sequence
 from orderforge.operators.validate import built_order_refs
-from orderforge.schemas import STAGING_TEXT_COLUMNS
+from orderforge.schemas import STAGING_SCHEMA, STAGING_TEXT_COLUMNS
 from orderforge.sources.published import Tables
 from orderforge.sources.staging import read_staging, spread
 
@@ -79,3 +79,21 @@ def test_shuffled_input_gives_same_tables(spark, staging, built):
     shuffled = staging.repartition(13, F.rand(3))
     sup2 = normalize.build_suppliers(shuffled, None, "tester")
     assert sorted(t.suppliers.drop("created_date").collect()) == sorted(sup2.drop("created_date").collect())
+
+
+def test_small_groups_are_numbered_like_large_ones(spark, monkeypatch, tmp_path):
+    lines = [(f"PO00{i % 3}-{i % 7}", f"INV_PO00{i % 4}.{i}" if i % 5 else None, str(i)) for i in range(60)]
+    empty = dict.fromkeys(STAGING_SCHEMA.names)
+    cells = [empty | {"order_ref": r, "invoice_reference": inv, "order_line_amount": a, "batch_id": 1} for r, inv, a in lines]
+    spark.createDataFrame([tuple(c.values()) for c in cells], STAGING_SCHEMA).write.parquet(f"{tmp_path}/extract")
+    spark.createDataFrame([(f"PO00{i}",) for i in range(3)], "order_ref string").write.parquet(f"{tmp_path}/orders")
+    staging, orders = spark.read.parquet(f"{tmp_path}/extract"), spark.read.parquet(f"{tmp_path}/orders")
+    columns = ["order_line_amount", "order_key", "ord_line_seq", "inv_base", "inv_seq"]
+
+    small = normalize.numbered_lines(staging, orders, 5).select(*columns)
+    # Small groups are numbered as they are shuffled; no copy of the lines is kept for it.
+    assert "LogicalRDD" not in small._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(sequence, "ROWS_IN_A_TASK", 0)
+    large = normalize.numbered_lines(staging, orders, 5).select(*columns)
+    assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+    assert small.count() == 60
