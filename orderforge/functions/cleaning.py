@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from orderforge.schemas import MONEY
 
-# Whole amounts must stay below 10^10, the width of a DECIMAL(10,0) column.
-MONEY_DIGITS = 10
-
 # Three-letter English month abbreviations and their month numbers.
 MONTH_ABBREVIATIONS = {
     "JAN": 1, "FEB": 2, "MAR": 3, "APR": 4, "MAY": 5, "JUN": 6,
@@ -31,21 +28,16 @@ def amount_from_text(t: Column) -> tuple[Column, Column]:
     digits; it is rounded to a whole number, halves away from zero, and must
     stay below 10^10 in absolute value. NULL or empty text gives (NULL, true);
     anything else that fails gives (NULL, false). Rounding looks only at the
-    first decimal, so no digit is lost to a binary float, and the integer
-    part is checked by length before it is cast, so nothing overflows.
+    first decimal, so the further ones are cut off before the conversion.
     """
-    well_formed = t.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
-    int_digits = F.regexp_extract(t, r"^-?0*([0-9]+)", 1)
-    round_up = F.regexp_extract(t, r"\.([0-9])", 1) >= F.lit("5")
-    magnitude = F.when(
-        F.length(int_digits) <= MONEY_DIGITS,
-        int_digits.try_cast("bigint") + F.when(round_up, F.lit(1)).otherwise(F.lit(0)),
-    )
-    valid = well_formed & (magnitude < F.lit(10**MONEY_DIGITS))
-    signed = F.when(t.startswith("-"), -magnitude).otherwise(magnitude)
-    value = F.when(valid, signed.cast(MONEY))
-    ok = t.isNull() | (t == "") | F.coalesce(valid, F.lit(False))
-    return value, ok
+    number = F.regexp_extract(t, r"^(-?[0-9]+(?:\.[0-9])?)[0-9]*\z", 1)
+    value = number.try_cast("decimal(38,1)").try_cast(MONEY)
+    return value, is_readable(t, value)
+
+
+def is_readable(text: Column, value: Column) -> Column:
+    """False only where a text that is not empty gave no value."""
+    return text.isNull() | (text == "") | value.isNotNull()
 
 
 def amount_parts(c: Column) -> tuple[Column, Column]:
@@ -99,14 +91,14 @@ DATE_PATTERN = r"^[0-9]{1,2}-([A-Za-z]{3}|[0-9]{1,2})-[0-9]{4}\z"
 
 def date_from_trimmed(t: Column) -> tuple[Column, Column]:
     """Parse trimmed date text to (date, ok); see ``date_parts``."""
-    pieces = F.split(t, "-")
-    day, mon, year = F.get(pieces, 0), F.get(pieces, 1), F.get(pieces, 2)
-    names = F.create_map(*[x for k, v in MONTH_ABBREVIATIONS.items() for x in (F.lit(k), F.lit(v))])
-    month_no = F.when(F.length(mon) == 3, F.try_element_at(names, F.upper(mon))).otherwise(mon.try_cast("int"))
-    iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(t.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
-    ok = t.isNull() | (t == "") | parsed.isNotNull()
-    return parsed, ok
+    day, year = F.substring_index(t, "-", 1), F.substring(t, -4, 4)
+    mon = F.substring_index(F.substring_index(t, "-", 2), "-", -1)
+    # An abbreviation's place among all of them, four characters each, tells its month; other letters give month 0.
+    place = F.instr(F.lit(" ".join(MONTH_ABBREVIATIONS)), F.upper(mon))
+    month = F.when(F.length(mon) == 3, F.shiftright(place + 3, 2).cast("string")).otherwise(mon)
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day)
+    parsed = F.when(t.rlike(DATE_PATTERN), iso.try_cast("date"))
+    return parsed, is_readable(t, parsed)
 
 
 def date_parts(c: Column) -> tuple[Column, Column]:

@@ -45,14 +45,13 @@ def classify_records(staging: DataFrame, ref_width: int = DEFAULT_REF_WIDTH) ->
 def with_amounts(df: DataFrame, columns: list[str] = AMOUNT_COLUMNS) -> DataFrame:
     """Add ``<col>_num`` and ``<col>_ok`` for each amount column.
 
-    The cleaned text is projected first, so the conversion reads it once
-    instead of repeating the repairs inside every branch.
+    The cleaned text is projected first and the flags last, so no repair or conversion is
+    repeated. That also keeps the code that Spark generates small enough to be compiled.
     """
     for c in columns:
         df = df.withColumn(f"__{c}_text", C.amount_text(F.col(c)))
-    for c in columns:
-        value, ok = C.amount_from_text(F.col(f"__{c}_text"))
-        df = df.withColumn(f"{c}_num", value).withColumn(f"{c}_ok", ok)
+    df = df.withColumns({f"{c}_num": C.amount_from_text(F.col(f"__{c}_text"))[0] for c in columns})
+    df = df.withColumns({f"{c}_ok": C.is_readable(F.col(f"__{c}_text"), F.col(f"{c}_num")) for c in columns})
     return df.drop(*[f"__{c}_text" for c in columns])
 
 
@@ -71,11 +70,10 @@ def with_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS, formats: Sequen
     """
     for c in columns:
         df = df.withColumn(f"__{c}_trim", F.trim(F.col(c)))
-    for c in columns:
-        parsed, ok = C.date_from_trimmed(F.col(f"__{c}_trim"))
-        if formats:
-            parsed = F.coalesce(parsed, *[C.date_in_format(F.col(c), f) for f in formats])
-        df = df.withColumn(f"{c}_parsed", parsed).withColumn(f"{c}_ok", ok)
+    df = df.withColumns({f"{c}_parsed": C.date_from_trimmed(F.col(f"__{c}_trim"))[0] for c in columns})
+    df = df.withColumns({f"{c}_ok": C.is_readable(F.col(f"__{c}_trim"), F.col(f"{c}_parsed")) for c in columns})
+    if formats:
+        df = df.withColumns({f"{c}_parsed": F.coalesce(f"{c}_parsed", *[C.date_in_format(F.col(c), f) for f in formats]) for c in columns})
     return df.drop(*[f"__{c}_trim" for c in columns])
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
 from orderforge.functions import formatting as Fm
+from orderforge.operators import cleanse
+from orderforge.schemas import STAGING_SCHEMA
+from orderforge.sources.staging import read_staging
 
 
 def _one(spark, value, expr, dtype="string"):
@@ -91,3 +94,16 @@ def test_formats(spark):
     assert _one(spark, dt.date(2017, 1, 3), Fm.month_period, "date") == "JAN-17"
     assert _one(spark, "PO0000000012", Fm.last_digits_number) == 12
     assert _one(spark, "PO12", Fm.last_digits_number) is None
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, tmp_path):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spark.createDataFrame([], STAGING_SCHEMA).write.parquet(f"{tmp_path}/extract")
+        plan = cleanse.typed_staging(read_staging(spark, f"{tmp_path}/extract"))._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+        # The JVM interprets methods above 8,000 bytes instead of compiling them.
+        assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
