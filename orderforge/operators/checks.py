@@ -7,9 +7,10 @@ table; keys are compared exactly.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderforge.schemas import DEFAULT_LIMITS, TABLE_SCHEMAS
@@ -102,19 +103,21 @@ def check_foreign_key(t: Tables, rules=FOREIGN_KEYS, table_prefix: str = "po_")
     return reduce(DataFrame.unionByName, parts)
 
 
+def _too_large(table: str, column: str, width: int) -> Column:
+    """Whether a value is longer than its byte limit or has too many digits."""
+    kind = TABLE_SCHEMAS[table][column].dataType.typeName()
+    if kind == "string":
+        return F.octet_length(F.col(column)) > width
+    largest = 10**width - 1
+    return ~F.col(column).between(*[F.lit(Decimal(x) if kind == "decimal" else x) for x in (-largest, largest)])
+
+
 def check_limits(t: Tables, limits: dict[str, list[tuple[str, int]]] = DEFAULT_LIMITS, table_prefix: str = "po_") -> DataFrame:
     """Per limited column: text longer than its byte limit, numbers with too many digits."""
     frames = t.as_dict()
     parts = []
     for table, cols in limits.items():
-        schema = {f.name: f.dataType.typeName() for f in TABLE_SCHEMAS[table].fields}
-        exprs = []
-        for c, width in cols:
-            if schema[c] == "string":
-                exprs.append(F.count_if(F.octet_length(F.col(c)) > width).alias(c))
-            else:
-                exprs.append(F.count_if(F.abs(F.col(c).cast("decimal(38,0)")) >= F.lit(10**width).cast("decimal(38,0)")).alias(c))
-        counts = frames[table].agg(*exprs)
+        counts = frames[table].agg(*[F.count_if(_too_large(table, c, width)).alias(c) for c, width in cols])
         stack = ", ".join(f"'{c}', {w}, `{c}`" for c, w in cols)
         parts.append(
             counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, max_width, violations)").select(
@@ -127,25 +130,47 @@ def check_limits(t: Tables, limits: dict[str, list[tuple[str, int]]] = DEFAULT_L
     return reduce(DataFrame.unionByName, parts)
 
 
+def _column_rules(frame: DataFrame, table: str, limits: list[tuple[str, int]]) -> DataFrame:
+    """NULLs and oversized values of a table by rule, counted in one scan."""
+    counts = {f"not_null:{c}": F.count_if(F.col(c).isNull()) for c in NOT_NULL_COLUMNS[table]}
+    counts |= {f"limit:{c}": F.count_if(_too_large(table, c, width)) for c, width in limits}
+    rules = ", ".join(f"'{rule}', `{rule}`" for rule in counts)
+    counted = frame.agg(*[count.alias(rule) for rule, count in counts.items()])
+    return counted.selectExpr(f"stack({len(counts)}, {rules}) as (rule, violations)")
+
+
+def _key_rules(frames: dict[str, DataFrame], parent: str, table_prefix: str) -> DataFrame:
+    """Repeated primary keys of a table and rows of other tables that miss their key in it, from one grouping by key."""
+    key = PRIMARY_KEYS[parent]
+    children = [(child, cols, pcols) for child, cols, table, pcols in FOREIGN_KEYS if table == parent]
+    keys = frames[parent].select(*key, F.lit(-1).alias("child"))
+    for i, (child, cols, pcols) in enumerate(children):
+        keys = keys.unionByName(frames[child].select(*[F.col(c).alias(p) for c, p in zip(cols, pcols)], F.lit(i).alias("child")))
+    held = [F.count_if(F.col("child") == i).alias(f"rows_{i}") for i in range(len(children))]
+    counted = keys.dropna(subset=key).groupBy(*key).agg(F.count_if(F.col("child") == -1).alias("n"), *held)
+    rules = [(parent, "primary_key", F.greatest(F.col("n") - 1, F.lit(0)))]
+    for i, (child, cols, _) in enumerate(children):
+        rules.append((child, f"foreign_key:{'+'.join(cols)}", F.when(F.col("n") == 0, F.col(f"rows_{i}"))))
+    sums = counted.agg(*[F.coalesce(F.sum(broken), F.lit(0)).alias(f"v{i}") for i, (_, _, broken) in enumerate(rules)])
+    stack = ", ".join(f"'{_names(table_prefix, table)}', '{rule}', v{i}" for i, (table, rule, _) in enumerate(rules))
+    return sums.selectExpr(f"stack({len(rules)}, {stack}) as (table_name, rule, violations)")
+
+
 def integrity_report(
     t: Tables, limits: dict[str, list[tuple[str, int]]] = DEFAULT_LIMITS, table_prefix: str = "po_"
 ) -> DataFrame:
-    """All declared rules as (table_name, rule, violations, passed), zero counts included."""
-    nn = check_not_null(t, table_prefix=table_prefix).select(
-        "table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule"), "violations"
-    )
-    pk = check_primary_key(t, table_prefix=table_prefix).select(
-        "table_name", F.lit("primary_key").alias("rule"), F.col("excess_rows").alias("violations")
-    )
-    fk = check_foreign_key(t, table_prefix=table_prefix).select(
-        F.col("child_table").alias("table_name"),
-        F.concat(F.lit("foreign_key:"), F.replace("child_columns", F.lit(","), F.lit("+"))).alias("rule"),
-        "violations",
-    )
-    lim = check_limits(t, limits, table_prefix=table_prefix).select(
-        "table_name", F.concat(F.lit("limit:"), "column_name").alias("rule"), "violations"
-    )
-    report = nn.unionByName(pk).unionByName(fk).unionByName(lim)
+    """All declared rules as (table_name, rule, violations, passed), zero counts included.
+
+    The counts are those of the single checks. Here a table is read once for all rules on its columns, and
+    once more by each key that it holds.
+    """
+    frames = t.as_dict()
+    parts = [
+        _column_rules(frame, table, limits.get(table, [])).select(F.lit(_names(table_prefix, table)).alias("table_name"), "rule", "violations")
+        for table, frame in frames.items()
+    ]
+    parts += [_key_rules(frames, table, table_prefix) for table in PRIMARY_KEYS]
+    report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("violations") == 0)
 
 

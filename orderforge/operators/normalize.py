@@ -22,6 +22,8 @@ from orderforge.schemas import (
     STAGING_TEXT_COLUMNS,
 )
 
+#: Lines of an order are numbered by these columns, the raw reference first.
+LINE_ORDER = STAGING_TEXT_COLUMNS
 SUPPLIER_TUPLE = ["supplier_name", "supp_contact_name", "supp_address", "contact_number", "supp_email"]
 
 
@@ -160,10 +162,13 @@ def lines_in_order(staging: DataFrame, orders: DataFrame, ref_width: int = DEFAU
     """Kept lines with ord_line_seq, their number in the order.
 
     Lines are numbered in binary order of the raw reference (so ``-10``
-    precedes ``-2``), ties broken on all extract columns, NULL first.
+    precedes ``-2``), ties broken on all extract columns, NULL first. A frame that holds the
+    numbers (see ``validate.annotate_numbered``) keeps them.
     """
-    line_order = [F.col(c).asc_nulls_first() for c in STAGING_TEXT_COLUMNS]
+    line_order = [F.col(c).asc_nulls_first() for c in LINE_ORDER]
     lines = kept_lines(staging, orders, ref_width)
+    if "ord_line_seq" in lines.columns:
+        return lines
     if fits_a_task(lines, "order_key"):
         return lines.withColumn("ord_line_seq", F.row_number().over(Window.partitionBy("order_key").orderBy(*line_order)))
     return dense_sequence(lines, ["order_key"], line_order, "ord_line_seq")

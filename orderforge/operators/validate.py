@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
 from orderforge.operators.cleanse import typed_staging
-from orderforge.operators.normalize import SUPPLIER_TUPLE, supplier_tuples
+from orderforge.operators.normalize import LINE_ORDER, SUPPLIER_TUPLE, supplier_tuples
+from orderforge.operators.sequence import fits_a_task
 from orderforge.schemas import DEFAULT_REF_WIDTH, STAGING_TEXT_COLUMNS
 
 # Converted columns whose rejects fail a strict load, with the extract column
@@ -54,16 +55,49 @@ def annotate(
     return annotate_typed(typed_staging(staging, ref_width, date_formats), published_orders)
 
 
+def annotate_numbered(
+    staging: DataFrame,
+    ref_width: int = DEFAULT_REF_WIDTH,
+    published_orders: DataFrame | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """``annotate``, with the number of each line in its order as ``ord_line_seq``.
+
+    The rows are shuffled once, by order; that tells both whether a line has an order and its number. If an order is too
+    large for one task to sort, the lines are left to ``lines_in_order``, which spreads them.
+    """
+    rows = staging.withColumn("order_key", C.order_key(F.col("order_ref"), ref_width))
+    if not fits_a_task(rows, "order_key"):
+        return annotate(staging, ref_width, published_orders, date_formats)
+    header = F.col("order_line_amount").isNull()
+    builds = header & F.col("supplier_name").isNotNull() & (F.col("order_ref") == F.col("order_key"))
+    apart = F.when(F.col("order_key").isNull(), F.xxhash64(*staging.columns))  # rows of no order don't meet in one task
+    lines_first = Window.partitionBy("order_key", apart).orderBy(header, *[F.col(c).asc_nulls_first() for c in LINE_ORDER])
+    order = lines_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({"has_order": F.max(builds).over(order), "ord_line_seq": F.row_number().over(lines_first)})
+    return annotate_typed(typed_staging(rows, ref_width, date_formats), published_orders)
+
+
+def _with_orders(typed: DataFrame, published_orders: DataFrame | None) -> DataFrame:
+    """Add ``has_order`` to rows whose order the extract builds, unless they have it, or whose order is published."""
+    built = "has_order" in typed.columns
+    refs = None if built else built_order_refs(typed)
+    if published_orders is not None:
+        published = published_orders.select(F.col("order_ref").alias("order_key")).where("order_key is not null")
+        refs = (published if refs is None else refs.union(published)).distinct()
+    if refs is None:
+        return typed
+    joined = typed.join(refs.withColumn("is_known", F.lit(True)), "order_key", "left")
+    known = F.coalesce("is_known", "has_order") if built else F.col("is_known")
+    return joined.withColumn("has_order", known).drop("is_known")
+
+
 def annotate_typed(typed: DataFrame, published_orders: DataFrame | None = None) -> DataFrame:
     """Add keep and reject flags to extract rows already typed by ``typed_staging``.
 
     Lines need an order that the extract builds or, when given, one in ``published_orders``.
     """
-    refs = built_order_refs(typed)
-    if published_orders is not None:
-        refs = refs.union(published_orders.select("order_ref").where("order_ref is not null")).distinct()
-    refs = refs.withColumn("has_order", F.lit(True))
-    joined = typed.join(refs, "order_key", "left")
+    joined = _with_orders(typed, published_orders)
     is_header = F.col("order_line_amount").isNull()
     kept_header = is_header & F.col("supplier_name").isNotNull()
     kept_line = ~is_header & F.coalesce(F.col("has_order"), F.lit(False))

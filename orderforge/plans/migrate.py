@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderforge.operators import normalize as N
 from orderforge.operators.checks import integrity_report
 from orderforge.operators.control_totals import control_totals
-from orderforge.operators.validate import annotate, date_format_counts, reject_entries
+from orderforge.operators.validate import annotate, annotate_numbered, date_format_counts, reject_entries
 from orderforge.plans import storage
 from orderforge.schemas import DEFAULT_REF_WIDTH, QUARANTINE_SCHEMA, TABLE_SCHEMAS, limits_for_width
 from orderforge.sources.published import Tables, read_load
@@ -71,14 +71,14 @@ def annotate_once(
     published_orders: DataFrame | None = None,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse and classify the extract once and keep the result as a work table.
+    """Parse and classify the extract once, number its lines and keep the result as a work table.
 
     Every later step (reject scan, suppliers, orders, lines, invoices,
     quarantine, orphans) reads this typed table, so the text conversions run
     once per extract row and the lineage back to the raw scan is cut.
     """
     path = f"{work_dir}/typed_extract"
-    annotate(staging, ref_width, published_orders, date_formats).write.mode("overwrite").parquet(path)
+    annotate_numbered(staging, ref_width, published_orders, date_formats).write.mode("overwrite").parquet(path)
     return staging.sparkSession.read.parquet(path)
 
 
