@@ -20,10 +20,12 @@ def first_rows(rows: DataFrame, memory: DataFrame, limit: int) -> DataFrame:
     """The rows to pass on, each with its ``content``.
 
     A row is dropped if the same content was passed on at most ``limit`` batches before. Of equal rows in a batch the one
-    that landed first stays. A content has one row for each batch here, however often it was sent.
+    that landed first stays. A content has one row for each batch here, however often it was sent. Whole rows are shuffled
+    once, by content and batch; what decides on them joins them there.
     """
     content = F.md5(F.to_json(F.struct(*STAGING_TEXT_COLUMNS))).alias("content")  # leaves NULL out, but not ''
-    landed = rows.groupBy(*STAGING_TEXT_COLUMNS, "batch_id").agg(F.min("loaded_at").alias("loaded_at")).select("*", content)
+    texts = [F.first(c).alias(c) for c in STAGING_TEXT_COLUMNS]  # equal in all rows of a content
+    landed = rows.select("*", content).groupBy("content", "batch_id").agg(*texts, F.min("loaded_at").alias("loaded_at"))
     batches = landed.groupBy("content").agg(F.array_sort(F.collect_set("batch_id")).alias("batches"))
     batches = batches.join(memory, "content", "left")
 

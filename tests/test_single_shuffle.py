@@ -8,6 +8,7 @@ import datetime as dt
 from orderforge.operators import checks, normalize, validate
 from orderforge.schemas import STAGING_SCHEMA, TABLE_SCHEMAS
 from orderforge.sources.published import Tables
+from orderforge.streaming.resent_rows import MEMORY, first_rows
 
 W = 5
 SUP = ("Acme", "A. Rivers", "1 Dock Rd", "2345678", "a@example.com")
@@ -66,3 +67,18 @@ def test_report_counts_what_the_checks_count_with_fewer_reads(spark):
     assert found[("po_orders", "primary_key")] == found[("po_orders", "foreign_key:supplier_id")] == 1
     assert found[("po_order_lines", "limit:ord_line_seq")] == 2
     assert report._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 11
+
+
+def test_resent_rows_are_shuffled_by_content_and_batch_only(spark):
+    kept = first_rows(spark.createDataFrame(ROWS, STAGING_SCHEMA), spark.createDataFrame([], MEMORY), 7)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "hashpartitioning(content" in plan and "hashpartitioning(order_ref" not in plan
+    assert kept.count() == len(ROWS) - 3  # an order header comes again in the next batch, two lines in their own
