@@ -32,12 +32,18 @@ _GROUP = "__seq_group"
 _ROW_BITS = 33
 #: The largest group that one task numbers on its own.
 ROWS_IN_A_TASK = 1_000_000
+#: Groups are counted together in so many parts; only if one of these is too large are they counted one by one.
+_PARTS = 1 << 16
 
 
 def fits_a_task(df: DataFrame, group: str) -> bool:
     """Whether each group of a column is so small that one task can sort it; a plain window then numbers the rows faster."""
-    largest = df.where(F.col(group).isNotNull()).groupBy(group).count().agg(F.max("count")).first()[0]
-    return (largest or 0) <= ROWS_IN_A_TASK
+    keys = df.where(F.col(group).isNotNull()).select(group)
+
+    def largest(by: Column) -> int:
+        return keys.groupBy(by.alias("part")).count().agg(F.max("count")).first()[0] or 0
+
+    return largest(F.pmod(F.hash(group), F.lit(_PARTS))) <= ROWS_IN_A_TASK or largest(F.col(group)) <= ROWS_IN_A_TASK
 
 
 def _opens_group(groups: pa.StructArray) -> np.ndarray:

@@ -9,8 +9,9 @@ classification, converted values and whether the migration keeps it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderforge.functions import cleaning as C
@@ -71,8 +72,9 @@ def annotate_numbered(
         return annotate(staging, ref_width, published_orders, date_formats)
     header = F.col("order_line_amount").isNull()
     builds = header & F.col("supplier_name").isNotNull() & (F.col("order_ref") == F.col("order_key"))
-    apart = F.when(F.col("order_key").isNull(), F.xxhash64(*staging.columns))  # rows of no order don't meet in one task
-    lines_first = Window.partitionBy("order_key", apart).orderBy(header, *[F.col(c).asc_nulls_first() for c in LINE_ORDER])
+    # Sorting by a hash first rarely has to compare texts. Rows of no order don't meet in one task.
+    code = F.when(F.col("order_key").isNull(), F.xxhash64(*staging.columns)).otherwise(F.xxhash64("order_key"))
+    lines_first = Window.partitionBy(code, "order_key").orderBy(header, *[F.col(c).asc_nulls_first() for c in LINE_ORDER])
     order = lines_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns({"has_order": F.max(builds).over(order), "ord_line_seq": F.row_number().over(lines_first)})
     return annotate_typed(typed_staging(rows, ref_width, date_formats), published_orders)
@@ -185,6 +187,7 @@ def reject_entries(
     Accepts the raw extract or one already annotated by ``annotate``.
     """
     rows = staging if "rej_line_id" in staging.columns else annotate(staging, ref_width)
+    rows = rows.where(reduce(Column.__or__, [F.coalesce(F.col(f"rej_{c}"), F.lit(False)) for c in checks]))
     entries = F.array(
         *[
             F.when(

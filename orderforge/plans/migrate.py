@@ -37,6 +37,8 @@ LINE_COLUMNS = [
     "invoice_reference", "inv_ref_pay", "invoice_date_parsed", "invoice_status", "invoice_hold_reason", "invoice_amount_num",
     "invoice_description",
 ]
+#: What no step after the annotation reads.
+NOT_KEPT = ["loaded_at", "record_type", "has_order", "pay_ok"]
 TABLE_ORDER = ["suppliers", "orders", "order_lines", "invoices"]
 
 
@@ -78,7 +80,8 @@ def annotate_once(
     once per extract row and the lineage back to the raw scan is cut.
     """
     path = f"{work_dir}/typed_extract"
-    annotate_numbered(staging, ref_width, published_orders, date_formats).write.mode("overwrite").parquet(path)
+    annotated = annotate_numbered(staging, ref_width, published_orders, date_formats)
+    annotated.drop(*NOT_KEPT).write.mode("overwrite").parquet(path)
     return staging.sparkSession.read.parquet(path)
 
 

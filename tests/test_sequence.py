@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderforge.operators import sequence
 from orderforge.operators.sequence import dense_sequence
 
 
@@ -63,3 +64,12 @@ def test_rows_are_shuffled_once(spark):
     # What is left to do after the rows are in place joins the small offsets only.
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
+
+
+def test_many_small_groups_fit_a_task_together(spark, monkeypatch):
+    """Groups counted in one part are told apart before they are called too large."""
+    monkeypatch.setattr(sequence, "_PARTS", 1)
+    monkeypatch.setattr(sequence, "ROWS_IN_A_TASK", 2)
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "g string")
+    assert sequence.fits_a_task(rows, "g")
+    assert not sequence.fits_a_task(rows.union(spark.createDataFrame([("a",)], "g string")), "g")
