@@ -40,6 +40,8 @@ LINE_COLUMNS = [
     "invoice_date_parsed", "invoice_status", "invoice_hold_reason", "invoice_amount_num", "invoice_description",
 ]
 TUPLE_COLUMNS = ["supplier_name", "supp_contact_name", "supp_address", "supp_contact_number", "supp_email"]
+#: All that an epoch keeps of its rows; nothing else is converted or held in memory.
+STATE_COLUMNS = list(dict.fromkeys([*ORDER_COLUMNS, *LINE_COLUMNS, *TUPLE_COLUMNS]))
 
 
 def _orders(state_dir: str) -> KeyedRows:
@@ -49,7 +51,7 @@ def _orders(state_dir: str) -> KeyedRows:
 def apply_epoch(batch: DataFrame, epoch_id: int, state_dir: str, ref_width: int = DEFAULT_REF_WIDTH) -> None:
     """Fold one micro-batch of raw extract rows into the state folders."""
     spark = batch.sparkSession
-    typed = cleanse.typed_staging(batch, ref_width).persist()
+    typed = cleanse.typed_staging(batch, ref_width).select(*STATE_COLUMNS).persist()
     try:
         built = typed.where(F.col("order_line_amount").isNull() & F.col("supplier_name").isNotNull()).select(
             *ORDER_COLUMNS
