@@ -25,6 +25,8 @@ from orderforge.streaming.staging_stream import epoch_path, run_stream
 #: with a pending invoice that names the order ``other``.
 BUILT, OPEN, PENDING, NAMES = "built", "open", "pending", "names"
 NEVER = (1 << 63) - 1
+#: The columns of an extract row that tell its facts; a step reads and holds no others.
+FACT_COLUMNS = ["order_ref", "supplier_name", "order_line_amount", "invoice_reference", "invoice_status", "batch_id"]
 HISTORY = "batch_id long, action string, orders long"
 
 
@@ -97,7 +99,7 @@ def apply_step(batch: DataFrame, epoch_id: int, out_dir: str, ref_width: int = D
         found = store.lookup(orders, epoch_id - 1) if epoch_id else None
         return new.limit(0) if found is None else found.select(*new.columns)
 
-    batch = batch.persist()
+    batch = batch.select(*FACT_COLUMNS).persist()
     batches = batch.select("batch_id").distinct()
     new = _facts(batch, ref_width).checkpoint()
     old = known(new.select("order")).checkpoint()

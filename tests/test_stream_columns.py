@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderforge.schemas import STAGING_SCHEMA
-from orderforge.streaming import state
+from orderforge.streaming import action_history, state
 
 W = 5
 
@@ -19,6 +19,13 @@ def batch_without(spark, *unread):
     return rows.withColumns({c: F.raise_error(F.lit(f"{c} was read")).cast(STAGING_SCHEMA[c].dataType) for c in unread})
 
 
+def test_action_history_reads_no_other_columns(spark, scratch):
+    batch = batch_without(spark, "supp_address", "order_description", "invoice_description", "loaded_at")
+    action_history.apply_step(batch, 0, scratch, W)
+    counts = {r.action: r.orders for r in action_history.action_history(spark, scratch).collect()}
+    assert counts == {"To verify": 0, "To follow up": 0, "OK": 1}
+
+
 def test_report_state_reads_no_other_columns(spark, scratch):
     state.apply_epoch(batch_without(spark, "loaded_at", "batch_id"), 0, scratch, W)
     tables = state.state_tables(spark, scratch, W)
