@@ -182,7 +182,7 @@ def upsert_orders_from_extract(
         .checkpoint()
     )
     taken = rows.join(held, "merged_into", "left_anti").drop("merged_into")
-    new_tables, _ = build_tables(taken, work_dir, load_ts, load_user, ref_width)
+    new_tables, _ = build_tables(taken, work_dir, load_ts, load_user, ref_width, read_often=True)
     merge = merge_tables(new_tables, published, ref_width)
     for name in TABLE_ORDER:
         merge.tables[name].write.parquet(f"{load_dir}/{name}")
