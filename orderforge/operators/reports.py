@@ -134,7 +134,8 @@ def order_invoice_summary(
 
     row_pos follows order_date descending with NULL first, then order_ref,
     inv_reference and the other columns ascending. The global position is
-    computed with a range-partitioned numbering, not a single-task window.
+    computed with a range-partitioned numbering, not a single-task window. That reads
+    the rows twice, so texts that don't decide the order are formatted after it.
     """
     totals = invoice_totals(t.invoices).select(
         "inv_reference", "invoice_total", embedded_order(F.col("inv_reference"), ref_width).alias("order_ref")
@@ -149,15 +150,11 @@ def order_invoice_summary(
         .select(
             "order_ref",
             "order_date",
-            Fm.last_digits_number(F.col("order_ref"), ref_width - 2).alias("order_number"),
-            Fm.month_period(F.col("order_date")).alias("order_period"),
             Fm.title_case(F.col("supplier_name")).alias("supplier_name"),
-            F.col("total_amount").cast("bigint").alias("order_total"),
-            Fm.money_text(F.col("total_amount")).alias("order_total_text"),
+            "total_amount",
             "ord_status",
             "inv_reference",
             "invoice_total",
-            Fm.money_text(F.col("invoice_total")).alias("invoice_total_text"),
             "action",
         )
     )
@@ -165,18 +162,26 @@ def order_invoice_summary(
         F.col("order_date").desc_nulls_first(),
         F.col("order_ref").asc_nulls_first(),
         F.col("inv_reference").asc_nulls_first(),
-        F.col("order_number").asc_nulls_first(),
-        F.col("order_period").asc_nulls_first(),
         F.col("supplier_name").asc_nulls_first(),
-        F.col("order_total").asc_nulls_first(),
+        F.col("total_amount").asc_nulls_first(),
         F.col("ord_status").asc_nulls_first(),
         F.col("invoice_total").asc_nulls_first(),
         F.col("action").asc_nulls_first(),
     ]
     numbered = dense_sequence(rows, [], order, "row_pos", out_type="bigint")
     return numbered.select(
-        "row_pos", "order_ref", "order_number", "order_period", "supplier_name", "order_total",
-        "order_total_text", "ord_status", "inv_reference", "invoice_total", "invoice_total_text", "action",
+        "row_pos",
+        "order_ref",
+        Fm.last_digits_number(F.col("order_ref"), ref_width - 2).alias("order_number"),
+        Fm.month_period(F.col("order_date")).alias("order_period"),
+        "supplier_name",
+        F.col("total_amount").cast("bigint").alias("order_total"),
+        Fm.money_text(F.col("total_amount")).alias("order_total_text"),
+        "ord_status",
+        "inv_reference",
+        "invoice_total",
+        Fm.money_text(F.col("invoice_total")).alias("invoice_total_text"),
+        "action",
     )
 
 

@@ -1,13 +1,14 @@
-"""Invoices that several orders share are numbered from what each order tells.
+"""Invoices that several orders share are numbered from what each order tells; reports format rows after numbering them.
 
 The extract rows are made up for the test.
 """
 
 import datetime as dt
 
-from orderforge.operators import normalize, validate
+from orderforge.operators import normalize, reports, validate
 from orderforge.plans.migrate import annotate_once
-from orderforge.schemas import STAGING_SCHEMA
+from orderforge.schemas import STAGING_SCHEMA, TABLE_SCHEMAS
+from orderforge.sources.published import Tables
 
 W = 5
 SUPPLIER = ("Acme", "A. Rivers", "1 Dock Rd", "2345678", "a@example.com")
@@ -40,3 +41,16 @@ def test_the_work_table_holds_only_texts_that_are_read_again(spark, scratch):
     assert "supp_address" not in kept.columns and kept.where("orphan_line").count() == 2
     refs = sorted(r.order_ref for r in kept.where("order_ref is not null").collect())
     assert refs == ["PO001", "PO001-3", "PO002", "PO003"]
+
+
+def test_the_summary_formats_rows_after_numbering_them(spark):
+    now = dt.datetime(2024, 1, 1)
+    tables = Tables(
+        suppliers=spark.createDataFrame([(1, "acme ltd", None, None, "1", None, now, "t")], TABLE_SCHEMAS["suppliers"]),
+        orders=spark.createDataFrame([("PO001", 1, now.date(), None, None, "Open", now, "t")], TABLE_SCHEMAS["orders"]),
+        order_lines=spark.createDataFrame([(1, "PO001", 1, None, None, None, 1, "INV_PO001", now, "t")], TABLE_SCHEMAS["order_lines"]),
+        invoices=spark.createDataFrame([(1, "INV_PO001", None, None, None, None, None, None, now, "t")], TABLE_SCHEMAS["invoices"]),
+    )
+    summary = reports.order_invoice_summary(tables, W)
+    assert [(r.row_pos, r.order_number, r.supplier_name) for r in summary.collect()] == [(1, 1, "Acme Ltd")]
+    assert "AS order_total_text" in summary._jdf.queryExecution().optimizedPlan().toString()
