@@ -73,7 +73,10 @@ def with_dates(df: DataFrame, columns: list[str] = DATE_COLUMNS, formats: Sequen
     df = df.withColumns({f"{c}_parsed": C.date_from_trimmed(F.col(f"__{c}_trim"))[0] for c in columns})
     df = df.withColumns({f"{c}_ok": C.is_readable(F.col(f"__{c}_trim"), F.col(f"{c}_parsed")) for c in columns})
     if formats:
-        df = df.withColumns({f"{c}_parsed": F.coalesce(f"{c}_parsed", *[C.date_in_format(F.col(c), f) for f in formats]) for c in columns})
+        # Array functions keep the formats out of the code that Spark generates, which would be too long to be compiled.
+        texts = {c: F.when(~F.col(f"{c}_ok"), F.array(c)) for c in columns}
+        found = {c: F.transform(t, lambda text: F.coalesce(*[C.date_in_format(text, f) for f in formats])) for c, t in texts.items()}
+        df = df.withColumns({f"{c}_parsed": F.coalesce(f"{c}_parsed", F.get(found[c], F.lit(0))) for c in columns})
     return df.drop(*[f"__{c}_trim" for c in columns])
 
 

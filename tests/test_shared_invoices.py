@@ -35,6 +35,19 @@ def test_orders_continue_the_invoices_of_earlier_orders(spark):
     assert found == sorted(map(str, normalize.with_invoice_numbers(lines, W).select(*columns).collect()))
 
 
+def test_the_code_for_further_date_formats_is_short_enough_to_be_compiled(spark):
+    formats = ["DD-MONTH-YYYY", "DD-MON-YY", "DD/MM/YYYY", "YYYY-MM-DD"]
+    rows = validate.annotate_numbered(spark.createDataFrame(ROWS, STAGING_SCHEMA), W, date_formats=formats)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = debug.codegenStringSeq(rows.select("*")._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_the_work_table_holds_only_texts_that_are_read_again(spark, scratch):
     kept = annotate_once(spark.createDataFrame(ROWS, STAGING_SCHEMA), scratch, W, supplier_fields=False)
     assert [r.invoice_amount for r in kept.where("invoice_amount is not null").collect()] == ["six"]
